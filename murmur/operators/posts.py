@@ -17,7 +17,9 @@ def _maybe(df: DataFrame, name: str, dtype: str = "string") -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def normalize_posts(df: DataFrame, emoji_pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def normalize_posts(
+    df: DataFrame, emoji_pairs: Sequence[tuple[str, str]], extra: Sequence[str] = ()
+) -> DataFrame:
     """Build the clean post columns from raw post columns.
 
     Text is strict-cleaned; flair comes from ``link_flair`` or, failing that,
@@ -46,15 +48,16 @@ def normalize_posts(df: DataFrame, emoji_pairs: Sequence[tuple[str, str]]) -> Da
         F.coalesce(_maybe(df, "upvote_ratio", "double").cast("double"), F.lit(0.0)).alias("upvote_ratio"),
         tx.has_media(_maybe(df, "media"), _maybe(df, "preview")).alias("has_media"),
         F.coalesce(_maybe(df, "label", "int").cast("int"), F.lit(0)).alias("label"),
+        *[F.col(c) for c in extra],
     )
     return staged.withColumn(
         "full_text", tx.compose_text("title", "flair", "selftext")
-    ).select(*CLEAN_POST_COLUMNS)
+    ).select(*CLEAN_POST_COLUMNS, *extra)
 
 
-def clean_posts(raw: DataFrame, emoji_pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def clean_posts(raw: DataFrame, emoji_pairs: Sequence[tuple[str, str]], extra: Sequence[str] = ()) -> DataFrame:
     """Deduplicate raw posts first (cleaning never changes id), then clean."""
-    return normalize_posts(dedup_first(raw), emoji_pairs)
+    return normalize_posts(dedup_first(raw), emoji_pairs, extra)
 
 
 def ensure_full_text(df: DataFrame) -> DataFrame:
