@@ -62,7 +62,9 @@ def export_posts_csv(df: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").options(header="true", quoteAll="true", escape='"').csv(path)
 
 
-def write_json_batches(batches: DataFrame, path: str, name_col: str = "batch_name", posts_col: str = "posts") -> None:
+def write_json_batches(
+    batches: DataFrame, path: str, name_col: str = "batch_name", posts_col: str = "posts", mode: str = "errorifexists"
+) -> None:
     """Write one JSON array file per batch, in a folder named after the batch.
 
     ``batches`` has one row per batch whose ``posts_col`` is an array of
@@ -70,7 +72,7 @@ def write_json_batches(batches: DataFrame, path: str, name_col: str = "batch_nam
     (
         batches.select(F.col(name_col), F.to_json(F.col(posts_col)).alias("value"))
         .repartition(F.col(name_col))
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(name_col)
         .text(path)
     )
