@@ -210,3 +210,10 @@ def approx_posts_per_community(spark: SparkSession, root: str) -> DataFrame:
     standard error), for monitoring without a distinct shuffle."""
     raw = read_table(spark, root, "feed_posts")
     return raw.groupBy("subreddit").agg(F.approx_count_distinct("id", rsd=0.02).alias("approx_posts"))
+
+
+def extract_page_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The six fields of every post on the saved listing pages."""
+    from murmur.sources.pages import extract_posts
+
+    return extract_posts(read_table(spark, root, "stored_pages"))
