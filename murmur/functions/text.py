@@ -2,8 +2,8 @@
 
 Every function maps a Column to a Column and runs inside Spark's JVM
 (regular expressions, string and array functions), so cleaning scales with
-the number of executors and never leaves whole-stage code generation except
-for the array lambdas used by ``name_emoji``.
+the number of executors.  None of them uses an array lambda, so a projection
+of cleaned text stays inside whole-stage code generation.
 
 White space, letters and digits follow Unicode, not ASCII: Java's ``\\s`` and
 ``\\w`` are ASCII-only, so the classes below spell out the Unicode sets that
@@ -65,25 +65,61 @@ def _quote(literal: str) -> str:
     return r"\Q" + literal + r"\E"
 
 
-def name_emoji(c: Column | str, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Replace each listed emoji by its name, longest listed sequence first.
+# Emoji tables up to this size are replaced by a chain of plain string
+# replacements, which Spark compiles into generated code; larger tables take
+# the array path, which is evaluated row by row outside generated code.
+MAX_CHAINED_EMOJI = 128
+# Control characters used to mark matched emoji inside the text: ESCAPE is
+# doubled into ESCAPE + KEEP where the text already has it, so ESCAPE + MARK
+# only ever appears around a match.
+ESCAPE, KEEP, MARK = "\x01", "\x02", "\x03"
+
+
+def _emoji_pattern(ordered: Sequence[tuple[str, str]]) -> str:
+    """Alternation of the emoji, longest first, behind a look-ahead on their
+    first characters so that most positions are rejected by one class test."""
+    firsts = "".join(sorted({rf"\x{{{ord(e[0]):X}}}" for e, _ in ordered}))
+    return f"(?=[{firsts}])(?:" + "|".join(_quote(e) for e, _ in ordered) + ")"
 
-    ``pairs`` is a bounded lookup of (emoji, name).  One alternation of all
-    emoji, longest first, finds the leftmost-longest matches; ``split`` on the
-    same pattern gives the text between them, so the result is rebuilt as
-    piece, name, piece, name, ... with no delimiter.  Null stays null.
+
+def name_emoji(c: Column | str, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Replace each listed emoji by its name, scanning left to right and
+    taking the longest listed emoji that starts at each position.
+
+    ``pairs`` is a bounded lookup of (emoji, name).  One regular expression
+    pass, with the alternation ordered longest first, finds the
+    leftmost-longest matches and wraps each in markers; each marked emoji is
+    then swapped for its name by plain replacement.  Because markers delimit
+    exactly the matched spans, the order of the replacements does not matter
+    and a name is never matched again.  Null stays null.
     """
     c = _col(c)
     if not pairs:
         return c
     ordered = sorted(pairs, key=lambda p: (-len(p[0]), p[0]))
-    alternation = "|".join(_quote(e) for e, _ in ordered)
+    control = ESCAPE + KEEP + MARK
+    if len(ordered) > MAX_CHAINED_EMOJI or any(ch in control for e, n in ordered for ch in e + n):
+        return _name_emoji_arrays(c, ordered)
+    pattern = _emoji_pattern(ordered)
+    opened = ESCAPE + MARK
+    marked = F.regexp_replace(F.replace(c, F.lit(ESCAPE), F.lit(ESCAPE + KEEP)), pattern, f"{opened}$0{opened}")
+    named = marked
+    for e, n in ordered:
+        named = F.replace(named, F.lit(f"{opened}{e}{opened}"), F.lit(n))
+    named = F.replace(named, F.lit(ESCAPE + KEEP), F.lit(ESCAPE))
+    return F.when(marked.contains(opened), named).otherwise(c)
+
+
+def _name_emoji_arrays(c: Column, ordered: Sequence[tuple[str, str]]) -> Column:
+    """The same replacement for large tables: split the text on the
+    matches and interleave the pieces with the names looked up in a map."""
+    pattern = _emoji_pattern(ordered)
     names = F.create_map(*[F.lit(x) for e, n in ordered for x in (e, n)])
-    pieces = F.split(c, alternation, -1)
-    found = F.regexp_extract_all(c, F.lit(f"({alternation})"), 1)
+    pieces = F.split(c, pattern, -1)
+    found = F.regexp_extract_all(c, F.lit(f"({pattern})"), 1)
     named = F.concat(F.transform(found, lambda m: names[m]), F.array(F.lit("")))
     rebuilt = F.array_join(F.zip_with(pieces, named, lambda p, n: F.concat(p, n)), "")
-    return F.when(c.rlike(alternation), rebuilt).otherwise(c)
+    return F.when(c.rlike(pattern), rebuilt).otherwise(c)
 
 
 def lowercase(c: Column | str) -> Column:
