@@ -7,6 +7,14 @@ splits a hot group across many tasks.  Each task numbers its rows in order;
 a small table of per-task, per-group counts gives every task the offset of
 its first row within the group.  The result is the same as ``row_number()``
 over the group window, provided the order is total.
+
+The numbered rows are written once to the shared folder before the counts
+are taken, so the counts and the rows come from the same partitioning (a
+range partitioning samples its bounds, and two evaluations could differ)
+and the input is computed only once.  The offset table has one row per
+(task, group) pair, at most groups + tasks rows because the ranges are
+contiguous; it is broadcast when its counted size allows, else joined by
+a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import run_dir
+from murmur.sources.files import write_table
+
+# Largest offset table (rows) that is broadcast to every task.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
 
 def rank_within(
     df: DataFrame,
@@ -29,11 +43,12 @@ def rank_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    tagged = (
+    tagged = write_table(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        run_dir(spark, "rank_within"),
     )
     counts = tagged.groupBy("_part", *by).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -43,6 +58,8 @@ def rank_within(
         "_part", *[F.col(c).alias(f"_g_{c}") for c in by], "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
     cond = tagged["_part"] == offsets["_part"]
     for c in by:
         cond = cond & tagged[c].eqNullSafe(offsets[f"_g_{c}"])
