@@ -24,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ ADAM_EPS = 1e-8
 MAX_PARAMETERS = 50_000_000
 # Rows one shard trains on per epoch; more rows give more shards.
 ROWS_PER_SHARD = 200_000
+# Largest feature matrix (bytes) one shard holds in its Python worker.
+MAX_SHARD_BYTES = 256 * 1024 * 1024
 # Values per chunk when shard models are averaged.
 AVERAGE_CHUNK = 4096
 
@@ -131,7 +135,7 @@ SHARD_OUT = "chunk int, n bigint, loss double, steps bigint, values array<double
 
 
 def _shard_trainer(state_bc, width: int, lr: float, batch_size: int, seed: int, epoch: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         flat, m, v, step = state_bc.value
         shard = int(key[0])
         rng = np.random.default_rng([seed, epoch, shard])
@@ -152,10 +156,13 @@ def _shard_trainer(state_bc, width: int, lr: float, batch_size: int, seed: int,
 
 def _average(shards: DataFrame, size: int) -> tuple[np.ndarray, float, float]:
     """Row-weighted mean of the shard states, summed chunk by chunk on the
-    cluster; returns the mean state, the mean training loss and mean steps."""
-    zero = F.array_repeat(F.lit(0.0), F.size(F.first("values")))
+    cluster; returns the mean state, the mean training loss and mean steps.
+
+    The sum is MLlib's vector summarizer, which adds partial sums inside
+    each task before the shuffle, so a chunk's memory stays one vector
+    however many shards there are."""
     summed = shards.groupBy("chunk").agg(
-        F.aggregate(F.collect_list("values"), zero, lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q)).alias("s"),
+        vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("s"),
         F.sum("n").alias("n"),
         F.sum("loss").alias("loss"),
         F.sum(F.col("steps") * F.col("n")).alias("steps_n"),
@@ -232,6 +239,7 @@ def train(
     if size > MAX_PARAMETERS:
         raise ValueError(f"model of {size} parameters is above {MAX_PARAMETERS}")
     n_rows = train_rows.count()
+    rows_per_shard = max(1, min(rows_per_shard, MAX_SHARD_BYTES // (8 * width)))
     shards = max(1, math.ceil(n_rows / rows_per_shard))
     flat = init_parameters(width, seed)
     m, v, step = np.zeros(size), np.zeros(size), 0
