@@ -16,6 +16,7 @@ from murmur.functions import text as tx
 from murmur.functions.lookups import emoji_pairs
 from murmur.operators import dedup, posts
 from murmur.session import read_table, run_dir
+from murmur.sources import files
 from murmur.sources.files import write_table
 
 log = logging.getLogger("murmur")
@@ -217,3 +218,24 @@ def extract_page_posts(spark: SparkSession, root: str) -> DataFrame:
     from murmur.sources.pages import extract_posts
 
     return extract_posts(read_table(spark, root, "stored_pages"))
+
+
+def export_posts_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the posts of the saved listing pages as the collector's CSV
+    file (Post ID, Title, Content, Votes, Comments, every value quoted,
+    flair left out) and return the file as read back.
+
+    Pages are parsed in parallel and the export is written by every task at
+    once; nothing passes through the driver."""
+    from murmur.sources.pages import extract_posts
+
+    out = run_dir(spark, "export_posts_csv")
+    extracted = extract_posts(read_table(spark, root, "stored_pages")).select(
+        F.col("post_id").alias("id"),
+        "title",
+        F.col("content").alias("selftext"),
+        "score",
+        F.col("comments").alias("num_comments"),
+    )
+    files.export_posts_csv(extracted, f"{out}/posts_csv")
+    return files.read_posts_csv(spark, f"{out}/posts_csv")

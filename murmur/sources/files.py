@@ -50,8 +50,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+# Header of the collector's post export, in file order.
+EXPORT_COLUMNS = ("Post ID", "Title", "Content", "Votes", "Comments")
+EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+
+
 def export_posts_csv(df: DataFrame, path: str) -> None:
-    """Export posts as 'Post ID,Title,Content,Votes,Comments', every value quoted."""
+    """Export posts as 'Post ID,Title,Content,Votes,Comments', every value
+    quoted (quotes inside doubled); flair is left out."""
     out = df.select(
         F.col("id").alias("Post ID"),
         F.col("title").alias("Title"),
@@ -62,6 +68,17 @@ def export_posts_csv(df: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").options(header="true", quoteAll="true", escape='"').csv(path)
 
 
+def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a post export back as text columns.  The format has no null, so
+    an empty value reads as ''."""
+    back = (
+        spark.read.options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST")
+        .schema(EXPORT_SCHEMA)
+        .csv(path)
+    )
+    return back.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in EXPORT_COLUMNS])
+
+
 def write_json_batches(
     batches: DataFrame, path: str, name_col: str = "batch_name", posts_col: str = "posts", mode: str = "errorifexists"
 ) -> None:

@@ -50,3 +50,27 @@ def test_job_over_pages(spark, sf0001):
     ids = sum(len([m for m in re.findall(r'<shreddit-post[^>]*\bid="([^"]*)"', h) if m]) for _, h in html)
     assert len(got) == ids
     assert len({(r.page_id, r.seq) for r in got}) == len(got)
+
+
+def test_csv_export_round_trip(spark, sf0001, odd):
+    from collections import Counter
+
+    for root in (sf0001, odd):
+        back = posts.export_posts_csv(spark, root)
+        assert back.columns == ["Post ID", "Title", "Content", "Votes", "Comments"]
+        source = posts.extract_page_posts(spark, root).select("post_id", "title", "content", "score", "comments")
+        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, source.collect()))
+
+
+def test_csv_export_quotes_every_value(spark, tmp_path):
+    from murmur.sources.files import export_posts_csv, read_posts_csv
+
+    # Made-up posts with quotes, commas, new lines and empty text.
+    rows = [("t3_x", 'say "hi", ok', "line one\nline two", "12", "3"), ("t3_y", "", "", "Vote", "Not found")]
+    df = spark.createDataFrame(rows, "id string, title string, selftext string, score string, num_comments string")
+    path = str(tmp_path / "export")
+    export_posts_csv(df.coalesce(1), path)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert text.splitlines()[0] == '"Post ID","Title","Content","Votes","Comments"'
+    assert '"t3_x","say ""hi"", ok","line one\nline two","12","3"' in text
+    assert sorted(map(tuple, read_posts_csv(spark, path).collect())) == sorted(rows)
