@@ -21,6 +21,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -36,7 +37,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How text is cut into words before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a task remembers; older ones are encoded again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Bytes from which a word counts as very long.
 LONG_WORD = 200
 TOKEN_SLICE = 500_000
@@ -92,9 +93,10 @@ QUALIFY step = max(step) OVER (PARTITION BY word)
 ORDER BY word, pos
 """
 
+#: The sorted rows reach the aggregation in order, as the database has one thread.
 JOIN_PIECES = """
-SELECT doc, string_agg(piece, '' ORDER BY pos) AS text
-FROM tokens JOIN vocabulary USING (tok)
+SELECT doc, string_agg(piece, '') AS text
+FROM (SELECT doc, piece FROM tokens JOIN vocabulary USING (tok) ORDER BY pos)
 GROUP BY doc
 """
 
@@ -163,19 +165,21 @@ class Coder:
 
     def encode(self, documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and how many each document has."""
-        words = [self.split.findall(text) for text in documents]
-        fresh = {w for found in words for w in found if w not in self.known}
+        found = [self.split.findall(text) for text in documents]
+        words = list(chain.from_iterable(found))
+        distinct = set(words)
+        fresh = distinct.difference(self.known)
         if len(self.known) + len(fresh) > REMEMBERED_WORDS:
             self.known, self.ids, self.ends = {}, np.empty(0, np.int32), np.zeros(1, np.int64)
-            fresh = {w for found in words for w in found}
+            fresh = distinct
         if fresh:
             self._learn(list(fresh))
-        index = np.fromiter((self.known[w] for found in words for w in found), np.int64)
+        index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts, sizes = self.ends[index], self.ends[index + 1] - self.ends[index]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.arange(total) + np.repeat(starts - ends + sizes, sizes)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
+        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, found)])]
         return ids, np.diff(upto)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
