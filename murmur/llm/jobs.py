@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, decontaminate, html_text, langid, quality, secrets
+from murmur.llm import bpe, decontaminate, html_text, jaccard, langid, quality, secrets, shards, urls, vectors
 from murmur.session import read_table
 
 #: A document is predicted good from this score on.
 GOOD_SCORE = 0.3
+#: The corpus was dealt to so many shards by a hash of the text, and now gets more.
+OLD_SHARDS, NEW_SHARDS = 6, 8
 
 
 def _fold(doc_id: Column, folds: int) -> Column:
@@ -29,6 +31,31 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose sets of three-word runs agree in 90 % or more."""
+    return jaccard.near_duplicates(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by rules, and by its host's links where none fits."""
+    return urls.judge(read_table(spark, root, "pages"))
+
+
+def grow_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Move documents from six hash shards to eight of equal size, with the fewest moved bytes."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held = documents.withColumn("old_shard", F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(OLD_SHARDS)).cast("int"))
+    moved = shards.reshard(held, NEW_SHARDS).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard"
+    )
+    return shards.number_rows(moved).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def group_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of equal label whose cosine is 0.93 or more."""
+    return vectors.near_duplicates(read_table(spark, root, "embeddings"), cosine=0.93)
+
+
 def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat test passages, and of which items.
 
