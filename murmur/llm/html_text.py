@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from murmur.llm.batches import text_slices, texts
+from murmur.llm.tables import bounded_sample
 
 #: Marked pages from which weights are learned.
 SAMPLE_PAGES = 2_000
@@ -153,9 +154,9 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 
 
 def learn_weights(pages: DataFrame, html: str = "html", rows: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Weights from at most ``rows`` pages that hold an article element."""
+    """Weights from about ``rows`` of the pages that hold an article element."""
     marked = pages.select(F.col(html).alias("html")).where(F.col(html).rlike("(?i)<article[\\s>]"))
-    return learn(r.html for r in marked.orderBy(F.xxhash64("html")).limit(rows).toLocalIterator())
+    return learn(r.html for r in bounded_sample(marked, rows).toLocalIterator())
 
 
 def extract(df: DataFrame, weights: dict[str, float], html: str = "html", text: str = "text") -> DataFrame:

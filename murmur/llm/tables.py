@@ -16,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all where it has fewer; the choice is repeatable."""
+    return df.sample(fraction=min(1.0, rows / max(1, df.count())), seed=7)

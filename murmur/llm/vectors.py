@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.components import components
-from murmur.llm.tables import stored
+from murmur.llm.tables import bounded_sample, stored
 
 SAMPLE_VECTORS = 20_000
 ROTATIONS = 3
@@ -83,7 +83,7 @@ def _dot(a: str, b: str) -> Column:
 
 def similar_pairs(classes: DataFrame, cosine: float) -> DataFrame:
     """(a, b) with a < b: ids in ``classes`` (id, label, vector) whose cosine is at least ``cosine``."""
-    sample = np.array([r.vector for r in classes.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).collect()])
+    sample = np.array([r.vector for r in bounded_sample(classes.select("vector"), SAMPLE_VECTORS).collect()])
     if not len(sample):
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     mean, projection = learn_rotations(_unit(sample))
