@@ -3,10 +3,10 @@
 1. Each document becomes the set of its distinct n-grams, as hashes.
    Documents with equal sets form a class, which its smallest id stands for.
 2. Two sets that are similar enough differ in at most ``d`` n-grams.  Cut into
-   more than ``d`` parts by hash range, they agree in at least one whole part.
-   Sets that share a part are candidates; candidates that hang together form
-   a cluster.  A passage that many documents share fills no whole part of a
-   longer document, so it does not tie them together.
+   more than ``d`` parts by hash range, they agree in several whole parts.
+   Sets that share a telling part are candidates; candidates that hang
+   together form a cluster.  Short and common parts, as a passage makes them
+   that many documents share, only count for sets that have hardly any other.
 3. Each cluster is joined with itself through signature trees.  A node holds
    the combined bitmap and the size range of the sets below it.  Two trees are
    walked together; pairs of nodes whose largest possible overlap is too small
@@ -43,8 +43,11 @@ CHUNK_SHINGLES = 1_500_000
 BROADCAST_IDS = 2_000_000
 SIGNATURE_BITS = 8_192
 FANOUT = 8
-#: Equal parts that a similar pair has at least, besides the one that is needed.
-SPARE_PARTS = 3
+#: Equal parts that a similar pair has besides the one that is needed: at least
+#: so many, and so many more for each hundred n-grams in which it may differ.
+SPARE_PARTS, SPARE_PERCENT = 3, 30
+#: A part says little if it has fewer n-grams, or if more sets than this share it.
+WEAK_PART, COMMON_PART = 2, 20
 SLICE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -104,35 +107,48 @@ def _bounds(longest: int = 1 << 40) -> list[int]:
     """Where the size classes begin; each is about half as large again as the one before."""
     out = [1]
     while out[-1] < longest:
-        out.append(out[-1] * 3 // 2 + (out[-1] == 1))
+        out.append(max(out[-1] + 1, out[-1] * 3 // 2))
     return out
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts: sets that are ``percent`` similar share at least one."""
-    n, bounds, keys = len(shingles), _bounds(), []
-    if not n:
-        return np.empty(0, np.int64)
+def class_parts(size_class: int, percent: int) -> tuple[int, int]:
+    """Into how many parts the sets of a size class are cut, and how many spare ones that includes."""
+    differing = (100 - percent) * 2 * (_bounds()[size_class] - 1) // (100 + percent)
+    spare = SPARE_PARTS + differing * SPARE_PERCENT // 100
+    return differing + 1 + spare, spare
+
+
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's parts in its own size class and the next, where a similar
+    set may be, and for each key how many weak parts the set may have in that class.
+
+    Similar sets agree in more parts than a class has spare ones, some of which
+    may be empty or weak.  The last 7 bits of a key hold the size class, and
+    whether the part is weak: it has fewer than ``WEAK_PART`` n-grams.
+    """
+    n, bounds, keys, rooms = len(shingles), _bounds(), [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
     sums = _running(_mix(shingles, 5))
-    for size_class in range(bisect_right(bounds, n), bisect_right(bounds, n * 100 // percent) + 1):
-        differing = (100 - percent) * 2 * (bounds[size_class] - 1) // (100 + percent)
-        parts = differing + 1 + SPARE_PARTS
+    for size_class in range(bisect_right(bounds, n), bisect_right(bounds, n * 100 // percent) + 1) if n else ():
+        parts, spare = class_parts(size_class, percent)
+        if parts == spare + 1:
+            continue  # sets this small are only similar when they are equal
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         cut = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        filled = cut[1:] > cut[:-1]
-        if parts - filled.sum() > SPARE_PARTS:
-            filled[:] = True
-        number = np.flatnonzero(filled)
-        name = (number + (size_class << 40)).astype(np.uint64)
-        keys.append(_mix(sums[cut[number + 1]] - sums[cut[number]] + _mix(name, 7)))
-    return np.concatenate(keys).view(np.int64)
+        held = np.diff(cut)
+        empty = parts - np.count_nonzero(held)
+        number = np.flatnonzero(held) if empty <= spare else np.arange(parts)
+        name = _mix(number.astype(np.uint64), 7) + np.uint64(size_class)
+        key = _mix(sums[cut[number + 1]] - sums[cut[number]] + name) & ~np.uint64(127)
+        keys.append(key | np.uint64(2 * size_class) | (held[number] < WEAK_PART).astype(np.uint64))
+        rooms.append(np.full(len(number), spare - empty, np.int32))
+    return np.concatenate(keys).view(np.int64), np.concatenate(rooms)
 
 
 def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the set, and its part keys."""
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.int64()), ("digest2", pa.int64()),
-        ("keys", pa.list_(pa.int64())),
+        ("keys", pa.list_(pa.struct([("key", pa.int64()), ("room", pa.int32())]))),
     ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +156,14 @@ def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
             sets = shingle_sets(texts(batch, "text"), words)
             digests = [np.array([_mix(s, salt).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for salt in (11, 13)]
             keys = [part_keys(s, percent) for s in sets]
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32())
+            offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k, _ in keys])]), pa.int32())
+            parts = [pa.array(np.concatenate(side)) for side in zip(*keys)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digests),
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys))),
+                pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["key", "room"])),
             ], schema=schema)
 
-    columns = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, keys array<bigint>"
+    columns = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, keys array<struct<key: bigint, room: int>>"
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, columns)
 
 
@@ -301,6 +318,30 @@ def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -
     return spread.groupBy("task").applyInArrow(join_task, "a bigint, b bigint")
 
 
+def _candidates(postings: DataFrame) -> DataFrame:
+    """(a, b) that tie all sets together that may be similar, from their keys (id, key, room).
+
+    Sets that share a telling part are tied.  Parts that say little, because
+    they are short or common, tie only sets that have more of them than their
+    room allows: any other set also shares a telling part with each similar set.
+    """
+    together = Window.partitionBy("key")
+    shared = stored(
+        postings.select("id", "key", "room", F.count("*").over(together).alias("n")).where("n > 1").select(
+            "id", "key", "room", ((F.col("n") > COMMON_PART) | (F.col("key").bitwiseAND(1) == 1)).alias("weak"),
+            F.shiftright("key", 1).bitwiseAND(63).alias("class"),
+        ),
+        "shared_parts",
+    )
+    weak = shared.where("weak")
+    leaning = weak.groupBy("id", "class").agg(F.count("*").alias("n"), F.min("room").alias("least")).where("n > least")
+    used = shared.where("not weak").select("id", "key").unionByName(
+        weak.join(leaning.select("id", "class"), ["id", "class"]).select("id", "key")
+    )
+    led = used.select("id", F.min("id").over(together).alias("leader"))
+    return led.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``documents`` (doc_id, text).
 
@@ -311,9 +352,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     described = stored(describe(documents, words, percent), "shingle_sets")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("digest", "digest2").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("first"))
-    postings = first.select(F.col("first.doc_id").alias("id"), F.explode("first.keys").alias("key"))
-    led = postings.select("id", F.min("id").over(Window.partitionBy("key")).alias("leader"))
-    clusters = components(led.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    clusters = components(_candidates(first.select(F.col("first.doc_id").alias("id"), F.inline("first.keys"))))
     sizes = filled.select(F.col("doc_id").alias("id"), "n_shingles")
     members = stored(
         clusters.join(sizes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id").select(
