@@ -35,12 +35,10 @@ from pyspark.sql import functions as F
 
 from murmur.llm.batches import text_slices, texts
 from murmur.llm.components import components
-from murmur.llm.tables import stored
+from murmur.llm.tables import BROADCAST_IDS, stored, without
 
 #: N-grams that a task of the final join holds per chunk.
 CHUNK_SHINGLES = 1_500_000
-#: Ids that may be sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 SIGNATURE_BITS = 8_192
 FANOUT = 8
 #: Equal parts that a similar pair has besides the one that is needed: at least
@@ -118,15 +116,15 @@ def class_parts(size_class: int, percent: int) -> tuple[int, int]:
     return differing + 1 + spare, spare
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, dict[int, int]]:
     """Keys of a set's parts in its own size class and the next, where a similar
-    set may be, and for each key how many weak parts the set may have in that class.
+    set may be, and for both classes how many weak parts the set may have.
 
     Similar sets agree in more parts than a class has spare ones, some of which
     may be empty or weak.  The last 7 bits of a key hold the size class, and
     whether the part is weak: it has fewer than ``WEAK_PART`` n-grams.
     """
-    n, bounds, keys, rooms = len(shingles), _bounds(), [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+    n, bounds, keys, rooms = len(shingles), _bounds(), [np.empty(0, np.uint64)], {}
     sums = _running(_mix(shingles, 5))
     for size_class in range(bisect_right(bounds, n), bisect_right(bounds, n * 100 // percent) + 1) if n else ():
         parts, spare = class_parts(size_class, percent)
@@ -140,15 +138,15 @@ def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
         name = _mix(number.astype(np.uint64), 7) + np.uint64(size_class)
         key = _mix(sums[cut[number + 1]] - sums[cut[number]] + name) & ~np.uint64(127)
         keys.append(key | np.uint64(2 * size_class) | (held[number] < WEAK_PART).astype(np.uint64))
-        rooms.append(np.full(len(number), spare - empty, np.int32))
-    return np.concatenate(keys).view(np.int64), np.concatenate(rooms)
+        rooms[size_class] = int(spare - empty)
+    return np.concatenate(keys).view(np.int64), rooms
 
 
 def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set, and its part keys."""
+    """doc_id, n_shingles, a 128-bit digest of the set, its part keys and its room for weak ones."""
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.int64()), ("digest2", pa.int64()),
-        ("keys", pa.list_(pa.struct([("key", pa.int64()), ("room", pa.int32())]))),
+        ("keys", pa.list_(pa.int64())), ("rooms", pa.map_(pa.int64(), pa.int32())),
     ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +155,13 @@ def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
             digests = [np.array([_mix(s, salt).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for salt in (11, 13)]
             keys = [part_keys(s, percent) for s in sets]
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k, _ in keys])]), pa.int32())
-            parts = [pa.array(np.concatenate(side)) for side in zip(*keys)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digests),
-                pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["key", "room"])),
+                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([k for k, _ in keys]))),
+                pa.array([list(rooms.items()) for _, rooms in keys], schema.field("rooms").type),
             ], schema=schema)
 
-    columns = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, keys array<struct<key: bigint, room: int>>"
+    columns = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, keys array<bigint>, rooms map<bigint, int>"
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, columns)
 
 
@@ -318,26 +316,26 @@ def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -
     return spread.groupBy("task").applyInArrow(join_task, "a bigint, b bigint")
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """(a, b) that tie all sets together that may be similar, from their keys (id, key, room).
+def _candidates(sets: DataFrame) -> DataFrame:
+    """(a, b) that tie all ``sets`` (doc_id, keys, rooms) together that may be similar.
 
     Sets that share a telling part are tied.  Parts that say little, because
     they are short or common, tie only sets that have more of them than their
     room allows: any other set also shares a telling part with each similar set.
     """
     together = Window.partitionBy("key")
+    postings = sets.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = stored(
-        postings.select("id", "key", "room", F.count("*").over(together).alias("n")).where("n > 1").select(
-            "id", "key", "room", ((F.col("n") > COMMON_PART) | (F.col("key").bitwiseAND(1) == 1)).alias("weak"),
+        postings.select("id", "key", F.count("*").over(together).alias("n")).where("n > 1").select(
+            "id", "key", ((F.col("n") > COMMON_PART) | (F.col("key").bitwiseAND(1) == 1)).alias("weak"),
             F.shiftright("key", 1).bitwiseAND(63).alias("class"),
         ),
         "shared_parts",
     )
     weak = shared.where("weak")
-    leaning = weak.groupBy("id", "class").agg(F.count("*").alias("n"), F.min("room").alias("least")).where("n > least")
-    used = shared.where("not weak").select("id", "key").unionByName(
-        weak.join(leaning.select("id", "class"), ["id", "class"]).select("id", "key")
-    )
+    rooms = sets.select(F.col("doc_id").alias("id"), F.explode("rooms").alias("class", "room"))
+    leaning = weak.groupBy("id", "class").count().join(rooms, ["id", "class"]).where("count > room").select("id", "class").distinct()
+    used = shared.where("not weak").select("id", "key").unionByName(weak.join(leaning, ["id", "class"]).select("id", "key"))
     led = used.select("id", F.min("id").over(together).alias("leader"))
     return led.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
 
@@ -351,8 +349,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     described = stored(describe(documents, words, percent), "shingle_sets")
     filled = described.where("n_shingles > 0 and doc_id is not null")
-    first = filled.groupBy("digest", "digest2").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("first"))
-    clusters = components(_candidates(first.select(F.col("first.doc_id").alias("id"), F.inline("first.keys"))))
+    classes = filled.groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"))
+    copies = filled.select("doc_id", "digest", "digest2").join(classes, ["digest", "digest2"]).where("doc_id <> first")
+    clusters = components(_candidates(without(filled.select("doc_id", "keys", "rooms"), copies)))
     sizes = filled.select(F.col("doc_id").alias("id"), "n_shingles")
     members = stored(
         clusters.join(sizes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id").select(

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from murmur.session import run_dir
 
+#: Ids that may be sent to every task; a longer list is joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
@@ -21,3 +25,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, or all where it has fewer; the choice is repeatable."""
     return df.sample(fraction=min(1.0, rows / max(1, df.count())), seed=7)
+
+
+def without(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """``df`` without the rows whose doc_id is in ``ids``."""
+    gone = stored(ids.select("doc_id").distinct(), "dropped_ids")
+    few = gone.count() <= BROADCAST_IDS
+    return df.join(F.broadcast(gone) if few else gone, "doc_id", "left_anti").select(df.columns)
