@@ -85,10 +85,12 @@ def score_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_stream_scoring(spark: SparkSession, stream: DataFrame, model_path: str, out: str, checkpoint: str):
     """Score a stream of feature rows with a saved model, appending
-    predictions to the Parquet table ``out``; the checkpoint records progress."""
+    predictions to the Parquet table ``out``; the checkpoint records progress.
+    A vector of another width than the model's stops the stream with an error."""
     params = mlp.load_model(spark, model_path)
     width = params["w1"].shape[0]
-    checked = stream.filter(F.size("features") == width)
+    wrong = F.raise_error(F.concat(F.lit(f"the model takes {width} values, not "), F.coalesce(F.size("features"), F.lit(0)).cast("string")))
+    checked = stream.withColumn("features", F.when(F.size("features") == width, F.col("features")).otherwise(wrong))
     scored = mlp.probability_columns(mlp.score(checked, params, keep=("id",))).select(
         "id", "probability", "predicted_label"
     )

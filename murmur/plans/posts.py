@@ -168,6 +168,28 @@ def union_feed_and_page_posts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def clean_posts_with_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One clean post table from feed and page posts, each post once.
+
+    A post that the feed holds comes from there; any other comes from its
+    first sighting on a page.  Page ids lose their leading 't3_' to match."""
+    feed = read_table(spark, root, "feed_posts")
+    pages = read_table(spark, root, "page_posts").withColumn("postId", F.regexp_replace("postId", "^t3_", "")).where("postId <> ''")
+    sighting = ("poll_ts", "tab_url", "title", "content", "score", "comments", "flair")
+    unseen = dedup.dedup_first(pages, key="postId", order=sighting).join(
+        feed.select(F.col("id").alias("postId")), "postId", "left_anti"
+    )
+    emoji = load_emoji(spark, root)
+    both = posts.clean_posts(feed, emoji).withColumn("origin", F.lit("feed")).unionByName(
+        posts.normalize_posts(posts.page_posts_as_raw(unseen), emoji).withColumn("origin", F.lit("page"))
+    )
+    clean = write_table(both.select("origin", *posts.CLEAN_POST_COLUMNS), f"{run_dir(spark, 'clean_posts_with_pages')}/posts")
+    before = dedup.distinct_records(feed.select("source_file", "pos")).count() + pages.count()
+    after = clean.count()
+    log.info("clean posts with pages: %d rows before, %d after, %d removed", before, after, before - after)
+    return clean
+
+
 def newest_posts(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The newest ``n`` posts of every community, as its listing shows them.
 
@@ -207,10 +229,12 @@ def community_distress_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_posts_per_community(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct ids per community (HyperLogLog++, 2% relative
-    standard error), for monitoring without a distinct shuffle."""
+    """Approximate distinct ids per community, for monitoring without a
+    distinct shuffle.  The sketch is exact for small communities and within
+    about 1% for large ones."""
     raw = read_table(spark, root, "feed_posts")
-    return raw.groupBy("subreddit").agg(F.approx_count_distinct("id", rsd=0.02).alias("approx_posts"))
+    sketch = F.hll_sketch_agg("id", F.lit(14))
+    return raw.groupBy("subreddit").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_posts"))
 
 
 def extract_page_posts(spark: SparkSession, root: str) -> DataFrame:

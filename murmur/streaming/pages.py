@@ -113,7 +113,7 @@ def final_batches(emitted: DataFrame) -> DataFrame:
     """Closed batches, plus each tab's last open batch flushed at the end."""
     closed = emitted.filter("closed").select("tab_url", "batch_no", "post_ids", "closed_at")
     opened = emitted.filter(~F.col("closed")).groupBy("tab_url", "batch_no").agg(
-        F.max_by(F.struct("post_ids", "closed_at"), F.size("post_ids")).alias("b")
+        F.max_by(F.struct("post_ids", "closed_at"), F.struct("closed_at", F.size("post_ids"))).alias("b")
     )
     last_open = opened.groupBy("tab_url").agg(F.max_by(F.struct("batch_no", "b"), "batch_no").alias("o"))
     flushed = last_open.select("tab_url", "o.batch_no", "o.b.post_ids", "o.b.closed_at").join(
