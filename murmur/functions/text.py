@@ -47,8 +47,10 @@ _JSON_TRIM = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 # Collector time stamps: 'yyyy-MM-dd HH:mm:ss UTC'.
 UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
-# Epoch seconds, optionally with a fraction; longer numbers are out of range.
-EPOCH_TEXT = r"^[0-9]{1,11}(\.[0-9]*)?$"
+# Epoch seconds, optionally with a fraction.
+EPOCH_TEXT = r"^[0-9]+(\.[0-9]*)?$"
+# The last second of the year 9999, after which a time has no four-digit year.
+LAST_SECOND = 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
@@ -199,12 +201,18 @@ def compose_text(*parts: Column | str) -> Column:
     return F.concat_ws(" ", *[F.nullif(_col(p), F.lit("")) for p in parts])
 
 
+def _epoch_seconds(c: Column) -> Column:
+    """The whole seconds a text starts with; null where no time has that many."""
+    seconds = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint")
+    return F.when(seconds <= LAST_SECOND, seconds)
+
+
 def parse_created(c: Column | str) -> Column:
     """Epoch seconds (fraction dropped) or 'yyyy-MM-dd HH:mm:ss UTC' as a
     timestamp; any other text, or null, gives null.  Independent of the
     session time zone."""
     c = _col(c)
-    seconds = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint")
+    seconds = _epoch_seconds(c)
     return (
         F.when(c.rlike(EPOCH_TEXT), F.timestamp_seconds(seconds))
         .when(c.rlike(UTC_TEXT), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss z")))
@@ -226,7 +234,7 @@ def format_created(c: Column | str) -> Column:
     Epoch seconds are truncated and rendered in UTC; text already in that form
     passes unchanged; anything else gives null."""
     c = _col(c)
-    seconds = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint")
+    seconds = _epoch_seconds(c)
     rendered = F.concat(utc_text(F.timestamp_seconds(seconds)), F.lit(" UTC"))
     return (
         F.when(c.rlike(EPOCH_TEXT), rendered)
@@ -256,6 +264,6 @@ def whole_number(c: Column | str) -> Column:
     anything else ('1.2k', 'Vote', 'Not found', null) gives null."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[+-]?[0-9]{1,18}(\.0*)?$"),
+        c.rlike(r"^[+-]?[0-9]+(\.0*)?$"),
         F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint"),
     )

@@ -285,7 +285,7 @@ def save_model(spark: SparkSession, params: dict[str, np.ndarray], path: str) ->
 
 def load_model(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """Read stored parameters; a missing model is an error."""
-    rows = spark.read.parquet(path).limit(64).collect()
+    rows = spark.read.parquet(path).collect()
     params = {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"]) for r in rows}
     if set(params) != {n for n, _ in layer_shapes(params.get("w1", np.zeros((1, 1))).shape[0])}:
         raise ValueError(f"stored model at {path} is incomplete")

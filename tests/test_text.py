@@ -65,3 +65,11 @@ def test_ngram_terms_match_rule(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(ft.ngram_terms(df["t"], stops)).collect()]
     assert got == [terms_by_rule(t, set(stops)) for t in texts]
+
+
+def test_long_numbers_are_judged_by_value(spark):
+    cases = ["9223372036854775807", "9223372036854775808", "0000000000000000000012", "253402300799", "253402300800"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    rows = df.select(tx.whole_number("t").alias("n"), tx.format_created("t").alias("at")).collect()
+    assert [r.n for r in rows] == [2**63 - 1, None, 12, 253402300799, 253402300800]
+    assert [r["at"] for r in rows] == [None, None, "1970-01-01 00:00:12 UTC", "9999-12-31 23:59:59 UTC", None]
