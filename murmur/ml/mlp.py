@@ -292,6 +292,31 @@ def load_model(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return params
 
 
+def model_from_units(units: DataFrame) -> dict[str, np.ndarray]:
+    """Parameters from a table with one row per unit: layer and unit number,
+    its weights for the units of the layer before, and its bias.
+
+    The rows may come in any order; a missing layer, unit or weight is an error."""
+    values = units.selectExpr("sum(size(weights) + 1)").first()[0] or 0
+    if values > MAX_PARAMETERS:
+        raise ValueError(f"model of {values} parameters is above {MAX_PARAMETERS}")
+    rows = sorted(units.select("layer", "unit", "weights", "bias").collect(), key=lambda r: (r["layer"], r["unit"]))
+    if not rows:
+        raise ValueError("the table holds no model")
+    width = len(rows[0]["weights"])
+    params, at = {}, 0
+    for layer, (inputs, outputs) in enumerate(zip([width, *HIDDEN], [*HIDDEN, 1]), start=1):
+        part = rows[at:at + outputs]
+        at += outputs
+        if [(r["layer"], r["unit"], len(r["weights"])) for r in part] != [(layer, u, inputs) for u in range(outputs)]:
+            raise ValueError(f"layer {layer} of the stored model needs {outputs} units of {inputs} weights")
+        params[f"w{layer}"] = np.array([r["weights"] for r in part], dtype=np.float64).T
+        params[f"b{layer}"] = np.array([r["bias"] for r in part], dtype=np.float64)
+    if at != len(rows):
+        raise ValueError("the stored model has units of unknown layers")
+    return params
+
+
 def check_width(params: dict[str, np.ndarray], width: int) -> None:
     expected = params["w1"].shape[0]
     if width != expected:

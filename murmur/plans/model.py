@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.ml import mlp
+from murmur.operators.metrics import per_class_scores
+from murmur.plans.datasets import split_rows
 from murmur.plans.features import holdout_features, stored_features
+from murmur.plans.labels import labelled_posts
+from murmur.plans.scoring import load_encoder, text_vectors
 from murmur.session import run_dir
 from murmur.sources.files import write_table
 
@@ -28,15 +32,23 @@ def train_and_save(spark: SparkSession, root: str, out: str) -> tuple[DataFrame,
     the path is None and the failure is logged as an error."""
     table = stored_features(spark, root, out)
     dealt = write_table(holdout_features(table), f"{out}/holdout")
-    history, best = mlp.train(dealt.filter(~F.col("holdout")), dealt.filter(F.col("holdout")))
+    metrics, path = fit_and_save(dealt.filter(~F.col("holdout")), dealt.filter(F.col("holdout")), out)
+    return metrics, path, table
+
+
+def fit_and_save(train: DataFrame, validation: DataFrame, out: str) -> tuple[DataFrame, str | None]:
+    """Train on one table, choose the best epoch on the other and save its
+    weights; returns the stored per-epoch metrics and the model path, if any."""
+    spark = train.sparkSession
+    history, best = mlp.train(train, validation)
     rows = [tuple(r[c] for c in mlp_columns()) for r in history]
     metrics = write_table(spark.createDataFrame(rows, HISTORY_SCHEMA), f"{out}/epochs")
     if best is None:
         log.error("no epoch reached a validation F1 above 0; no model saved")
-        return metrics, None, table
+        return metrics, None
     path = os.path.join(out, "model")
     mlp.save_model(spark, best, path)
-    return metrics, path, table
+    return metrics, path
 
 
 def require_model(path: str | None) -> str:
@@ -54,6 +66,22 @@ def train_distress_mlp(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
+def train_auto_label_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """From clean posts to a saved classifier without human labels: label the
+    posts automatically, encode them, train, and test the saved model on
+    posts that no training step has seen.
+
+    Training that leads to no useful epoch is an error."""
+    out = run_dir(spark, "train_auto_label_classifier")
+    posts = labelled_posts(spark, root, out).where("id is not null and length(full_text) > 0")
+    vectors = text_vectors(posts, load_encoder(spark, root)).select("id", "features", F.col("auto_label").alias("label"))
+    dealt = write_table(split_rows(write_table(vectors, f"{out}/features")), f"{out}/splits", partition_by=["split"])
+    _, path = fit_and_save(dealt.where("split = 'train'"), dealt.where("split = 'validation'"), out)
+    params = mlp.load_model(spark, require_model(path))
+    tested = mlp.probability_columns(mlp.score(dealt.where("split = 'test'"), params, keep=("id", "label")))
+    return per_class_scores(tested, "label", "predicted_label")
+
+
 def score_features(spark: SparkSession, features: DataFrame, model_path: str) -> DataFrame:
     """Score feature rows with a saved model: probability and predicted label,
     plus the two numeric features that end each vector.  A missing model or a

@@ -21,15 +21,17 @@ the tab's open batch and its seen ids, bounded by what one tab shows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from murmur.sources.files import write_json_batches
+from murmur.functions import text as tx
+from murmur.sources.files import EXPORT_COLUMNS
 
 
 # --- first sighting of each post -------------------------------------------------
@@ -61,8 +63,14 @@ def first_sightings(polls: DataFrame) -> DataFrame:
 
 # --- batches per tab --------------------------------------------------------------
 
-BATCH = "tab_url string, batch_no int, post_ids array<string>, closed_at timestamp, closed boolean"
-BATCH_STATE = "seen array<string>, open array<string>, last_close timestamp, last_poll timestamp, batch_no int"
+POST_FIELDS = ("postId", "title", "content", "score", "comments", "flair")
+POST = ", ".join(f"{c} string" for c in POST_FIELDS)
+
+# ``posts`` holds the posts of ``post_ids`` in the same order, as JSON text.
+BATCH = "tab_url string, batch_no int, post_ids array<string>, posts array<string>, closed_at timestamp, closed boolean"
+BATCH_STATE = (
+    "seen array<string>, open array<string>, posts array<string>, last_close timestamp, last_poll timestamp, batch_no int"
+)
 
 
 def _tab_batcher(size: int, max_wait: dt.timedelta):
@@ -71,37 +79,45 @@ def _tab_batcher(size: int, max_wait: dt.timedelta):
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
-            seen_l, open_l, last_close, last_poll, batch_no = state.get
-            seen, open_ids = set(seen_l), list(open_l)
+            seen_l, ids, posts, last_close, last_poll, batch_no = state.get
+            seen, opened = set(seen_l), dict(zip(ids, posts))
         else:
-            seen, open_ids, last_close, last_poll, batch_no = set(), [], None, None, 0
+            seen, opened, last_close, last_poll, batch_no = set(), {}, None, None, 0
         out = []
-        for poll_ts, poll in rows.sort_values("poll_ts").groupby("poll_ts", sort=True):
+
+        def emit(closed_at, closed: bool) -> None:
+            ids = sorted(opened)
+            out.append((key[0], batch_no, ids, [opened[i] for i in ids], closed_at, closed))
+
+        for poll_ts, poll in rows.sort_values(["poll_ts", *POST_FIELDS]).groupby("poll_ts", sort=True):
             if last_close is None:
                 last_close = poll_ts
-            for pid in poll["postId"].dropna():
-                if pid not in seen:
-                    seen.add(pid)
-                    open_ids.append(pid)
+            for post in poll[poll["postId"].notna()][list(POST_FIELDS)].to_dict("records"):
+                if post["postId"] not in seen:
+                    seen.add(post["postId"])
+                    opened[post["postId"]] = json.dumps({k: v for k, v in post.items() if pd.notna(v)})
             last_poll = poll_ts
-            if open_ids and (len(open_ids) >= size or poll_ts - pd.Timestamp(last_close) >= wait):
-                out.append((key[0], batch_no, sorted(open_ids), poll_ts, True))
-                batch_no, open_ids, last_close = batch_no + 1, [], poll_ts
-        if open_ids:
+            if opened and (len(opened) >= size or poll_ts - pd.Timestamp(last_close) >= wait):
+                emit(poll_ts, True)
+                batch_no, opened, last_close = batch_no + 1, {}, poll_ts
+        if opened:
             # The open batch as it stands; it closes at the tab's last poll if the stream ends.
-            out.append((key[0], batch_no, sorted(open_ids), last_poll, False))
-        state.update((sorted(seen), open_ids, last_close, last_poll, batch_no))
+            emit(last_poll, False)
+        state.update((sorted(seen), list(opened), list(opened.values()), last_close, last_poll, batch_no))
         if out:
-            yield pd.DataFrame(out, columns=["tab_url", "batch_no", "post_ids", "closed_at", "closed"])
+            yield pd.DataFrame(out, columns=["tab_url", "batch_no", "post_ids", "posts", "closed_at", "closed"])
 
     return run
 
 
 def tab_batches(polls: DataFrame, size: int = 100, max_wait: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
     """Closed batches per tab, plus the open batch of each tab touched in the
-    micro-batch (``closed`` false) so that the end of the stream can flush it."""
+    micro-batch (``closed`` false) so that the end of the stream can flush it.
+
+    A post is kept as its tab first showed it; of rows that tie within a poll
+    the smallest counts, by title, content, score, comments and flair."""
     return (
-        polls.select("tab_url", "poll_ts", "postId")
+        polls.select("tab_url", "poll_ts", *POST_FIELDS)
         .groupBy("tab_url")
         .applyInPandasWithState(
             _tab_batcher(size, max_wait), BATCH, BATCH_STATE, "append", GroupStateTimeout.NoTimeout
@@ -111,12 +127,12 @@ def tab_batches(polls: DataFrame, size: int = 100, max_wait: dt.timedelta = dt.t
 
 def final_batches(emitted: DataFrame) -> DataFrame:
     """Closed batches, plus each tab's last open batch flushed at the end."""
-    closed = emitted.filter("closed").select("tab_url", "batch_no", "post_ids", "closed_at")
+    closed = emitted.filter("closed").drop("closed")
     opened = emitted.filter(~F.col("closed")).groupBy("tab_url", "batch_no").agg(
-        F.max_by(F.struct("post_ids", "closed_at"), F.struct("closed_at", F.size("post_ids"))).alias("b")
+        F.max_by(F.struct("post_ids", "posts", "closed_at"), F.struct("closed_at", F.size("post_ids"))).alias("b")
     )
     last_open = opened.groupBy("tab_url").agg(F.max_by(F.struct("batch_no", "b"), "batch_no").alias("o"))
-    flushed = last_open.select("tab_url", "o.batch_no", "o.b.post_ids", "o.b.closed_at").join(
+    flushed = last_open.select("tab_url", "o.batch_no", "o.b.post_ids", "o.b.posts", "o.b.closed_at").join(
         closed.select("tab_url", "batch_no"), ["tab_url", "batch_no"], "left_anti"
     )
     return closed.unionByName(flushed)
@@ -196,26 +212,41 @@ def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available
     return _trigger(writer, available_now).outputMode("append").start(out)
 
 
-def _batch_name(tab: Column, batch_no: Column) -> Column:
-    return F.concat_ws("_", F.regexp_replace(tab, "[^A-Za-z0-9]+", "-"), batch_no.cast("string"))
+def batch_posts(batches: DataFrame) -> DataFrame:
+    """One row per post of each batch, with all its fields and the batch's file
+    name: community, closing time in UTC and number of posts."""
+    name = F.concat_ws(
+        "_", tx.community_from_url("tab_url"), tx.utc_text("closed_at", "yyyy-MM-dd_HH-mm-ss"), F.size("posts").cast("string")
+    )
+    rows = batches.select("tab_url", "batch_no", name.alias("file_name"), F.explode("posts").alias("_post"))
+    return rows.withColumn("_post", F.from_json("_post", POST)).select("tab_url", "batch_no", "_post.*", "file_name")
 
 
 def write_batch_files(batches: DataFrame, out: str) -> None:
-    """Write each batch's post ids as one JSON array file and one headed CSV
-    file, in a folder named after the tab and batch number.  ``out`` belongs
-    to one trigger, so a replayed trigger rewrites the same files."""
-    named = batches.withColumn("batch_name", _batch_name(F.col("tab_url"), F.col("batch_no")))
-    write_json_batches(
-        named.select("batch_name", F.col("post_ids").alias("posts")), os.path.join(out, "json"), mode="overwrite"
+    """Write each batch as one JSON array file and one CSV file with every
+    value quoted.
+
+    Each file lies in a folder ``file_name=NAME/batch=KEY``; the key is made of
+    tab and batch number, so batches with equal names stay apart.  ``out``
+    belongs to one trigger, so a replayed trigger rewrites the same files."""
+    key = F.concat_ws("-", F.md5("tab_url"), F.col("batch_no").cast("string"))
+    posts = batch_posts(batches).withColumn("batch", key).repartition("file_name", "batch").persist()
+    (
+        posts.groupBy("file_name", "batch")
+        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*POST_FIELDS)))).alias("value"))
+        .write.mode("overwrite")
+        .partitionBy("file_name", "batch")
+        .text(os.path.join(out, "json"))
     )
+    columns = [F.col(c).alias(name) for c, name in zip(("postId", "title", "content", "score", "comments"), EXPORT_COLUMNS)]
     (
-        named.select("batch_name", F.explode("post_ids").alias("postId"))
-        .repartition("batch_name")
+        posts.select("file_name", "batch", *columns)
         .write.mode("overwrite")
-        .partitionBy("batch_name")
-        .option("header", "true")
+        .partitionBy("file_name", "batch")
+        .options(header="true", quoteAll="true", escape='"')
         .csv(os.path.join(out, "csv"))
     )
+    posts.unpersist()
 
 
 def _batch_sink(out: str):
