@@ -140,7 +140,7 @@ def reshard(df: DataFrame, shards: int, old: str = "old_shard", id: str = "doc_i
     path = run_dir(df.sparkSession, "shards")
     dealt.where(changed).write.partitionBy("shard").parquet(path)
     written = df.sparkSession.read.schema(dealt.schema).parquet(path)
-    return written.unionByName(dealt.where(~changed)) if len(moved) < shards else written
+    return written if moved.issuperset(range(shards)) else written.unionByName(dealt.where(~changed))
 
 
 def number_rows(df: DataFrame, group: str = "shard", id: str = "doc_id", slot: str = "slot") -> DataFrame:

@@ -170,6 +170,16 @@ def test_a_very_frequent_text_is_spread(make):
     assert shards.reshard(make([], "doc_id bigint, text string, old_shard int"), 8).collect() == []
 
 
+def test_merging_shards_keeps_the_rows_of_unchanged_ones(make):
+    # Shards 0 and 1 are full, 2 to 5 half full; four full ones are to remain.
+    old = [0] * 40 + [1] * 40 + [s for s in (2, 3, 4, 5) for _ in range(20)]
+    df = make([(i, f"text {i:04}", s) for i, s in enumerate(old)], "doc_id bigint, text string, old_shard int")
+    assert shards.deal(df, 4)[1] == {2, 3, 4, 5}
+    rows = shards.reshard(df, 4).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(160))
+    assert all(r.shard == r.old_shard for r in rows if r.old_shard < 4)
+
+
 def test_pipeline_stages_keep_columns_and_decide(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     result = corpus_pipeline.run(spark, odd)
