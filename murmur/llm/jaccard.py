@@ -93,7 +93,7 @@ def shingle_sets(documents: list[str], words: int) -> list[np.ndarray]:
     counts = np.bincount(doc, minlength=len(documents))
     left = np.repeat(np.cumsum(counts), counts) - np.arange(len(doc))
     run = np.zeros(len(word), np.uint64)
-    for j in range(words):
+    for j in range(min(words, len(word))):
         run[: len(word) - j] += np.where(left[: len(word) - j] > j, _mix(word[j:], j + 1), np.uint64(0))
     whole = (left >= words) | (left == counts[doc])
     run, kept = _mix(run[whole]), np.bincount(doc[whole], minlength=len(documents))

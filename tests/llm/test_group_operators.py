@@ -67,6 +67,12 @@ def test_text_groups_of_repeated_and_missing_ids(make):
     assert jaccard.near_duplicates(make([], "doc_id bigint, text string")).collect() == []
 
 
+def test_a_short_text_alone_is_one_run(make):
+    assert [len(s) for s in jaccard.shingle_sets(["one two three"], 5)] == [1]
+    got = jaccard.near_duplicates(make([(1, "one two three")], "doc_id bigint, text string"), words=5, percent=80).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in got] == [(1, 1, 1)]
+
+
 def test_components_of_a_long_chain(make):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.id: r.component for r in components(make(links, "a bigint, b bigint")).collect()}
