@@ -4,7 +4,9 @@ Every task holds the vocabulary in an in-process DuckDB database.  Words the
 task has not met yet become rows (word, position, token), one per byte.  A
 recursive query joins neighbouring tokens with the merge table and contracts,
 in every word at once, the pair of lowest rank from the left, until no pair
-can be merged.  Decoding joins token positions with the vocabulary and puts
+can be merged.  The query keeps every step's rows, which grow with the square
+of a word's length, so words go through it in bounded batches, and very long
+ones are contracted one by one with a queue of their pairs.  Decoding joins token positions with the vocabulary and puts
 the pieces together by an ordered aggregation.
 
 Words repeat, so each distinct word is encoded once per task; a document's
@@ -19,8 +21,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import duckdb
@@ -40,6 +44,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED_WORDS = 1_000_000
 #: Bytes from which a word counts as very long.
 LONG_WORD = 200
+#: Sum of squared word lengths, in bytes, from which words form a new batch.
+BATCH_SQUARES = 8_000_000
 TOKEN_SLICE = 500_000
 
 #: Contracts one pair of every word per step; a word's tokens are one list.
@@ -62,37 +68,6 @@ SELECT word, unnest(toks) AS tok
 FROM (SELECT word, toks FROM state QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word)
 """
 
-#: The same for very long words: a step contracts every place where the word's
-#: lowest pair occurs, from the left, so that the steps stay few.
-CONTRACT_LONG = """
-WITH RECURSIVE state(word, pos, tok, step) AS (
-    SELECT word, pos, tok, 0 FROM letters
-    UNION ALL
-    SELECT word, pos, CASE WHEN taken THEN rank ELSE tok END, step + 1
-    FROM (
-        SELECT *, coalesce(lag(taken) OVER (PARTITION BY word ORDER BY pos), false) AS absorbed
-        FROM (
-            SELECT *, coalesce(rank = lowest, false)
-                      AND row_number() OVER (PARTITION BY word, run, rank = lowest ORDER BY pos) % 2 = 1 AS taken
-            FROM (
-                SELECT *, count(*) FILTER (rank IS DISTINCT FROM lowest)
-                          OVER (PARTITION BY word ORDER BY pos) AS run
-                FROM (
-                    SELECT s.word, s.pos, s.tok, s.step, m.rank, min(m.rank) OVER (PARTITION BY s.word) AS lowest
-                    FROM (SELECT *, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS following FROM state) s
-                    LEFT JOIN merges m ON m.head = s.tok AND m.tail = s.following
-                )
-                WHERE lowest IS NOT NULL
-            )
-        )
-    )
-    WHERE NOT absorbed
-)
-SELECT word, tok FROM state
-QUALIFY step = max(step) OVER (PARTITION BY word)
-ORDER BY word, pos
-"""
-
 #: The sorted rows reach the aggregation in order, as the database has one thread.
 JOIN_PIECES = """
 SELECT doc, string_agg(piece, '') AS text
@@ -125,6 +100,7 @@ class Coder:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
+        self.ranks = {(head, tail): rank for head, tail, rank in merges}
         head, tail, rank = (pa.array(c, pa.int32()) for c in zip(*merges))
         self._store("merges", pa.table({"head": head, "tail": tail, "rank": rank}))
         # Bytes are held as the characters of the same number, so that they can be joined as text.
@@ -138,7 +114,7 @@ class Coder:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _contract(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
+    def _contract(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in order, and how many each word has."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -148,20 +124,48 @@ class Coder:
             "tok": self.byte_ids[np.frombuffer(b"".join(words), np.uint8)],
         })
         self.db.register("letters", letters)
-        found = self.db.execute(query).fetchnumpy()
+        found = self.db.execute(CONTRACT).fetchnumpy()
         self.db.unregister("letters")
         return found["tok"].astype(np.int32), np.bincount(found["word"], minlength=len(words))
 
+    def _contract_long(self, word: bytes) -> np.ndarray:
+        """The ids of one word, in time and memory about proportional to its length."""
+        toks = array("i", self.byte_ids[np.frombuffer(word, np.uint8)].tolist())
+        size = len(toks)
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        rank_of = self.ranks.get
+        # A pair is queued as its rank and, in the lower 40 bits, its place.
+        queue = [rank << 40 | i for i in range(size - 1) if (rank := rank_of((toks[i], toks[i + 1]))) is not None]
+        heapify(queue)
+        while queue:
+            rank, i = divmod(heappop(queue), 1 << 40)
+            j = after[i]
+            if toks[i] < 0 or j == size or rank_of((toks[i], toks[j])) != rank:
+                continue  # one of the two has been merged since
+            toks[i], toks[j] = rank, -1
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < size and (new := rank_of((toks[left], toks[right]))) is not None:
+                    heappush(queue, new << 40 | left)
+        ids = np.array(toks, np.int32)
+        return ids[ids >= 0]
+
     def _learn(self, words: list[str]) -> None:
         """Encode distinct ``words`` and remember their ids."""
-        raw = {w: w.encode("utf-8", "surrogatepass") for w in words}
-        for long, query in ((False, CONTRACT), (True, CONTRACT_LONG)):
-            some = [w for w in words if (len(raw[w]) >= LONG_WORD) == long]
-            if some:
-                ids, counts = self._contract([raw[w] for w in some], query)
-                self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
-                self.ids = np.concatenate([self.ids, ids])
-                self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        order = np.argsort(sizes, kind="stable")
+        short = order[: np.searchsorted(sizes[order], LONG_WORD)]
+        batch = np.cumsum(sizes[short] ** 2) // BATCH_SQUARES
+        found = [self._contract([raw[i] for i in part]) for part in np.split(short, np.flatnonzero(np.diff(batch)) + 1) if len(part)]
+        for i in order[len(short) :]:
+            ids = self._contract_long(raw[i])
+            found.append((ids, np.array([len(ids)])))
+        self.known.update(zip((words[i] for i in order), range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([counts for _, counts in found]))])
 
     def encode(self, documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and how many each document has."""
