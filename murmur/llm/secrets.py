@@ -112,9 +112,12 @@ def find_secrets(text: str, threshold: float = MIN_GUESSES) -> list[tuple[str, i
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
         taken = sorted(s[1:] for s in spans)
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if not any(a < end and start < b for a, b in taken) and guess_cost(m[1]) >= threshold:
-                spans.append(("guess", start, end))
+            upto, end = m.span(1)
+            for a, b in taken:
+                if a <= upto:
+                    upto = max(upto, b)
+            if upto < end and guess_cost(m[1]) >= threshold:
+                spans.append(("guess", *m.span(1)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
