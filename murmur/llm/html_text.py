@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,53 +44,66 @@ INLINE = frozenset(
     "sup time tt u var wbr".split()
 )
 #: Elements, and words in class, id or role, that never hold an article's own text.
-ASIDE = frozenset("nav footer aside form button select dialog menu svg canvas object audio video figcaption".split())
+ASIDE = frozenset("nav footer aside form button select dialog menu svg canvas object audio video".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
     "footer form login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Elements whose ids come from what they say, or that hold the article, whatever their names.
+NAMED_FREELY = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
+
 Item = tuple[str, str, int, bool]
 
 
 def _set_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    if not attributes or name in ("body", "html", "article", "main"):
+    if not attributes or name in NAMED_FREELY:
         return False
     found = (" ".join(m).lower() for m in NAMES.findall(attributes))
     return any(not ASIDE_NAMES.isdisjoint(re.split(r"[\W_]+", f)) for f in found)
 
 
-def items(html: str) -> Iterator[Item]:
+def items(html: str) -> list[Item]:
     """The page as (kind, text or tag, words, in article): kinds are ``tag:p`` and ``in:p``.
 
-    Text in elements that are set aside has the kind ``aside``.
+    Text in elements that are set aside has the kind ``aside``.  An element
+    around the page's first article or main element is not set aside; later
+    ones may be comments or teasers.
     """
+    found: list[Item] = []
+    #: For each item the innermost element around it that is set aside, by number, or 0.
+    owners: list[int] = []
+    asides, cleared, numbers = [0], {0}, count(1)
+    awaited = {"article", "main"}
     open_tags: list[tuple[str, bool]] = []
     counts: Counter[str] = Counter()
-    aside = at = 0
+    at = 0
     while at < len(html):
         m = PIECE.search(html, at)
         end = m.start() if m else len(html)
         if end > at:
             text = unescape(html[at:end])
             block = next((n for n, _ in reversed(open_tags) if n not in INLINE or n == "a"), "body")
-            yield "aside" if aside else f"in:{block}", text, len(text.split()), any(counts[x] for x in MARKERS)
+            found.append((f"in:{block}", text, len(text.split()), any(counts[x] for x in MARKERS)))
+            owners.append(asides[-1])
         if not m:
-            return
+            break
         at = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
-        yield f"tag:{name}", m[1], 0, any(counts[x] for x in MARKERS)
+        found.append((f"tag:{name}", m[1], 0, any(counts[x] for x in MARKERS)))
+        owners.append(0)
         if m[1]:
             if counts[name]:
                 while True:
                     closed, was_aside = open_tags.pop()
                     counts[closed] -= 1
-                    aside -= was_aside
+                    if was_aside:
+                        asides.pop()
                     if closed == name:
                         break
         elif name in RAW:
@@ -102,11 +116,17 @@ def items(html: str) -> Iterator[Item]:
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 _, was_aside = open_tags.pop()
                 counts[name] -= 1
-                aside -= was_aside
+                if was_aside:
+                    asides.pop()
+            if name in awaited:
+                awaited.remove(name)
+                cleared.update(asides)
             put_aside = _set_aside(name, m[3], any(counts[x] for x in MARKERS))
             open_tags.append((name, put_aside))
             counts[name] += 1
-            aside += put_aside
+            if put_aside:
+                asides.append(next(numbers))
+    return [item if owner in cleared else ("aside", *item[1:]) for item, owner in zip(found, owners)]
 
 
 def learn(pages: Iterable[str]) -> dict[str, float]:
@@ -133,7 +153,7 @@ def _weight(weights: dict[str, float], kind: str, words: int) -> float:
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, one per line."""
-    found = list(items(html))
+    found = items(html)
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (kind, _, words, _) in enumerate(found):
         total += _weight(weights, kind, words)
