@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import bpe, decontaminate, html_text, jaccard, langid, quality, secrets, shards, urls, vectors
+from murmur.llm import alignment, bpe, decontaminate, html_text, jaccard, langid, packing, quality, secrets, shards, urls, vectors, whitening
+from murmur.llm.tables import stored
 from murmur.session import read_table
 
 #: A document is predicted good from this score on.
@@ -114,3 +115,43 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.listed(F.filter("found", lambda s: s.kind != "guess")), 256).alias("base_sha256"),
         secrets.listed(F.col("found")).alias("spans"),
     )
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight widest whitened components of every usable embedding, one row each.
+
+    ``identity_error`` says how far the whitened table's own covariance is
+    from the identity.
+    """
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    rows = stored(whitening.transform(vectors, model, kept=8).drop("embedding"), "whitened")
+    error = whitening.identity_error(rows, min(8, len(model.explained)))
+    shares = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    long = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return long.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        shares[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document go in training sequences of 4,096 tokens."""
+    pieces = packing.cut(read_table(spark, root, "documents").select("doc_id", "text"))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(checked, order=["doc_id", "piece", "ids_crc32"])
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual the matches are in the corpus."""
+    aligned = alignment.align(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"}).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
