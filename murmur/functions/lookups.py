@@ -1,8 +1,8 @@
 """Small, fixed lookup tables turned into expression literals.
 
-Emoji names, stop words and word valences are reference vocabularies whose
+Emoji names and stop words are reference vocabularies whose
 size does not grow with the posts (a full emoji list has a few thousand
-entries, a sentiment lexicon under ten thousand).  Inlining them as literals
+entries).  Inlining them as literals
 keeps cleaning and scoring narrow: no join and no shuffle per post.  The size
 is checked before anything is fetched, so a table that is not a vocabulary
 fails loudly instead of flooding the driver.
@@ -42,10 +42,3 @@ def emoji_pairs(emoji_names: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list[tu
 def word_list(words: DataFrame, column: str = "word", limit: int = MAX_LOOKUP_ROWS) -> list[str]:
     return sorted({r[column] for r in _bounded_rows(words, [column], limit) if r[column] is not None})
 
-
-def valence_map(lexicon: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> dict[str, float]:
-    out: dict[str, float] = {}
-    for r in _bounded_rows(lexicon, ["token", "valence"], limit):
-        if r["token"] is not None and r["valence"] is not None and r["token"] not in out:
-            out[r["token"]] = float(r["valence"])
-    return out
