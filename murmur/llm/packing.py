@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from murmur.llm.batches import text_slices, texts
+from murmur.llm.tables import stored
 from murmur.llm.words import WordIds
 from murmur.operators.ranking import rank_within
 
@@ -197,7 +198,8 @@ def pack(pieces: DataFrame, order: list[str], length: int = SEQUENCE_TOKENS) ->
     apart, so that the result is the same in every run.  Leave out wide
     columns and join them later: the rows are sorted once.
     """
-    numbered = rank_within(pieces, ["length"], [F.col(c) for c in order], "__rank")
+    # Sorting reads its input twice, and encoding texts again would cost more than storing their lengths.
+    numbered = rank_within(stored(pieces, "pieces"), ["length"], [F.col(c) for c in order], "__rank")
     counts = np.zeros(length + 1, np.int64)
     for size, n in numbered.groupBy("length").count().collect():
         counts[size] = n
