@@ -57,7 +57,17 @@ Configuration = tuple[tuple[int, int], ...]
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> WordIds:
     tokenizer = Tokenizer.from_file(path)
-    return WordIds(lambda words: [coded.ids for coded in tokenizer.encode_batch(words, add_special_tokens=False)])
+    model = tokenizer.model
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # English letters need no normalising, which costs more than finding the tokens.
+        plain = {w: [token.id for token in model.tokenize(w.lower())] for w in words if w.isascii() and w.isalpha()}
+        others = [w for w in words if w not in plain]
+        coded = tokenizer.encode_batch(others, add_special_tokens=False)
+        plain.update((w, c.ids) for w, c in zip(others, coded))
+        return [plain[w] for w in words]
+
+    return WordIds(encode)
 
 
 def _words(text: str) -> list[str]:
