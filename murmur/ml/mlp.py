@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -285,7 +286,10 @@ def save_model(spark: SparkSession, params: dict[str, np.ndarray], path: str) ->
 
 def load_model(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """Read stored parameters; a missing model is an error."""
-    rows = spark.read.parquet(path).collect()
+    try:
+        rows = spark.read.schema(MODEL_SCHEMA).parquet(path).collect()
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no model is stored at {path}") from missing
     params = {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"]) for r in rows}
     if set(params) != {n for n, _ in layer_shapes(params.get("w1", np.zeros((1, 1))).shape[0])}:
         raise ValueError(f"stored model at {path} is incomplete")

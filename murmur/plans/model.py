@@ -14,8 +14,8 @@ from murmur.operators.metrics import per_class_scores
 from murmur.plans.datasets import split_rows
 from murmur.plans.features import holdout_features, stored_features
 from murmur.plans.labels import labelled_posts
-from murmur.plans.scoring import load_encoder, text_vectors
-from murmur.session import run_dir
+from murmur.plans.scoring import load_encoder, load_text_classifier, score_files, text_vectors
+from murmur.session import read_table, run_dir
 from murmur.sources.files import write_table
 
 log = logging.getLogger("murmur")
@@ -36,9 +36,10 @@ def train_and_save(spark: SparkSession, root: str, out: str) -> tuple[DataFrame,
     return metrics, path, table
 
 
-def fit_and_save(train: DataFrame, validation: DataFrame, out: str) -> tuple[DataFrame, str | None]:
+def fit_and_save(train: DataFrame, validation: DataFrame, out: str, path: str | None = None) -> tuple[DataFrame, str | None]:
     """Train on one table, choose the best epoch on the other and save its
-    weights; returns the stored per-epoch metrics and the model path, if any."""
+    weights under ``path`` (by default in ``out``); returns the stored
+    per-epoch metrics and the model path, if any."""
     spark = train.sparkSession
     history, best = mlp.train(train, validation)
     rows = [tuple(r[c] for c in mlp_columns()) for r in history]
@@ -46,7 +47,7 @@ def fit_and_save(train: DataFrame, validation: DataFrame, out: str) -> tuple[Dat
     if best is None:
         log.error("no epoch reached a validation F1 above 0; no model saved")
         return metrics, None
-    path = os.path.join(out, "model")
+    path = path or os.path.join(out, "model")
     mlp.save_model(spark, best, path)
     return metrics, path
 
@@ -66,22 +67,38 @@ def train_distress_mlp(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
-def train_auto_label_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """From clean posts to a saved classifier without human labels: label the
-    posts automatically, encode them, train, and test the saved model on
-    posts that no training step has seen.
+def train_text_classifier(spark: SparkSession, root: str, out: str, path: str) -> DataFrame:
+    """Train a classifier on the text of all clean posts, without human labels,
+    and save it under ``path``; returns the encoded posts with their split.
 
-    Training that leads to no useful epoch is an error."""
-    out = run_dir(spark, "train_auto_label_classifier")
+    Posts are labelled automatically.  Those of the test split take no part
+    in training.  Training that leads to no useful epoch is an error."""
     posts = labelled_posts(spark, root, out).where("id is not null and length(full_text) > 0")
     vectors = text_vectors(posts, load_encoder(spark, root)).select("id", "features", F.col("auto_label").alias("label"))
     dealt = write_table(split_rows(write_table(vectors, f"{out}/features")), f"{out}/splits", partition_by=["split"])
-    _, path = fit_and_save(dealt.where("split = 'train'"), dealt.where("split = 'validation'"), out)
-    params = mlp.load_model(spark, require_model(path))
+    _, saved = fit_and_save(dealt.where("split = 'train'"), dealt.where("split = 'validation'"), out, path)
+    require_model(saved)
+    return dealt
+
+
+def train_auto_label_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """From clean posts to a saved classifier without human labels, tested on
+    posts that no training step has seen."""
+    out = run_dir(spark, "train_auto_label_classifier")
+    dealt = train_text_classifier(spark, root, out, f"{out}/model")
+    params = mlp.load_model(spark, f"{out}/model")
     tested = mlp.probability_columns(mlp.score(dealt.where("split = 'test'"), params, keep=("id", "label")))
     return per_class_scores(tested, "label", "predicted_label")
 
 
+def score_files_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
+    """The whole course: train a classifier on the collected posts, save it,
+    and score the posts of collector files with what was saved."""
+    out = run_dir(spark, "score_files_with_trained_model")
+    train_text_classifier(spark, root, f"{out}/training", f"{out}/model")
+    return score_files(read_table(spark, root, "feed_files"), load_text_classifier(spark, root, f"{out}/model"), f"{out}/scoring")
+
+
 def score_features(spark: SparkSession, features: DataFrame, model_path: str) -> DataFrame:
     """Score feature rows with a saved model: probability and predicted label,
     plus the two numeric features that end each vector.  A missing model or a
@@ -100,15 +117,17 @@ def _scored(scored: DataFrame, params) -> DataFrame:
     )
 
 
-def score_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the model, then score every post of the feature table
-    with the saved model and store the predictions."""
+def score_posts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Score every post of the feature table with the model saved under
+    ``model_path`` and store the predictions; without a path, one is trained first."""
     out = run_dir(spark, "score_posts")
-    _, path, table = train_and_save(spark, root, out)
-    path = require_model(path)
-    params = mlp.load_model(spark, path)
-    mlp.check_width(params, mlp.feature_width(table))
-    return write_table(score_features(spark, table, path), f"{out}/predictions")
+    if model_path is None:
+        _, path, table = train_and_save(spark, root, out)
+        model_path = require_model(path)
+    else:
+        table = stored_features(spark, root, out)
+    mlp.check_width(mlp.load_model(spark, model_path), mlp.feature_width(table))
+    return write_table(score_features(spark, table, model_path), f"{out}/predictions")
 
 
 def start_stream_scoring(spark: SparkSession, stream: DataFrame, model_path: str, out: str, checkpoint: str):

@@ -52,6 +52,11 @@ def load_classifier(spark: SparkSession, root: str) -> TextClassifier:
     return TextClassifier(load_encoder(spark, root), mlp.model_from_units(read_table(spark, root, "classifier_units")))
 
 
+def load_text_classifier(spark: SparkSession, root: str, path: str) -> TextClassifier:
+    """The stored encoder with a classifier that a training job saved under ``path``."""
+    return TextClassifier(load_encoder(spark, root), mlp.load_model(spark, path))
+
+
 def embed_text(spark: SparkSession, root: str) -> DataFrame:
     """The stored encoder's vector of every feed post's text."""
     texts = posts.drop_empty_text(posts.ensure_full_text(feeds_once(spark, root)))
@@ -72,13 +77,16 @@ def score_raw_posts(raw: DataFrame, classifier: TextClassifier, keep: tuple[str,
     return classifier.score(texts, keep=(*SCORED, *keep))
 
 
-def score_new_posts(spark: SparkSession, root: str) -> DataFrame:
-    """From collector files to predictions in one job.
+def score_files(files: DataFrame, classifier: TextClassifier, out: str) -> DataFrame:
+    """From collector files (file_name, body) to predictions, stored under ``out``.
 
     Unreadable files are skipped and reported; the posts of all others are
     encoded, scored and stored with their probability and label."""
-    out = run_dir(spark, "score_new_posts")
-    classifier = load_classifier(spark, root)
-    staged, _ = stage_files(read_table(spark, root, "feed_files"), out)
+    staged, _ = stage_files(files, out)
     raw = feeds.raw_posts(feeds.explode_posts(staged)).select("source_file", "pos", "id", "title", "selftext", "score", "num_comments")
     return write_table(score_raw_posts(write_table(raw, f"{out}/posts"), classifier), f"{out}/predictions")
+
+
+def score_new_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Score the posts of all collector files with the stored classifier."""
+    return score_files(read_table(spark, root, "feed_files"), load_classifier(spark, root), run_dir(spark, "score_new_posts"))

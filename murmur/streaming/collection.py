@@ -161,6 +161,14 @@ def _stopped_tabs(spark: SparkSession, out: str) -> int:
     return spark.read.parquet(os.path.join(out, "stops")).select("tab_url").distinct().count()
 
 
+def stop_between_triggers(query: StreamingQuery, patience: float = 60) -> None:
+    """Stop the query while it rests, so that no trigger's files stay half written."""
+    end = time.monotonic() + patience
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < end:
+        time.sleep(0.01)
+    query.stop()
+
+
 def wait_until_collected(spark: SparkSession, query: StreamingQuery, out: str, tabs: int, idle: float = 120) -> None:
     """End the stream when ``tabs`` tabs have reached their target or deadline,
     or when no poll has come for ``idle`` seconds."""
@@ -173,7 +181,7 @@ def wait_until_collected(spark: SparkSession, query: StreamingQuery, out: str, t
         if progress["numInputRows"]:
             last_input = time.monotonic()
         if time.monotonic() - last_input > idle or _stopped_tabs(spark, out) >= tabs:
-            query.stop()
+            stop_between_triggers(query)
 
 
 def finish(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:

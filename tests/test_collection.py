@@ -91,7 +91,7 @@ def test_collection_follows_the_rules_and_survives_a_restart(spark, polls):
     land(spark, f"{out}/polls", polls[:half])
     query = collection.start(stream(spark, f"{out}/polls"), f"{out}/sink", f"{out}/checkpoint", **LIMITS)
     settle(query)
-    query.stop()
+    collection.stop_between_triggers(query)
     land(spark, f"{out}/polls", polls[half : half + 9])
     land(spark, f"{out}/polls", polls[half + 9 :])
     batches = collection.collect(stream(spark, f"{out}/polls"), f"{out}/sink", f"{out}/checkpoint", tabs=5, idle=5, **LIMITS)
@@ -110,7 +110,7 @@ def test_a_due_batch_closes_in_silence_and_the_stream_ends(spark):
     land(spark, f"{out}/polls", [("a", 0, ["x", "y"]), ("a", 1, ["z"])])
     query = collection.start(stream(spark, f"{out}/polls"), f"{out}/sink", f"{out}/checkpoint", wait=3, target=4)
     settle(query)
-    query.stop()  # The timer has to outlive the query.
+    collection.stop_between_triggers(query)  # The timer has to outlive the query.
     query = collection.start(stream(spark, f"{out}/polls"), f"{out}/sink", f"{out}/checkpoint", wait=3, target=4)
     saved, end = [], time.monotonic() + 60
     while not saved and time.monotonic() < end:
