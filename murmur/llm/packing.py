@@ -59,13 +59,19 @@ def _word_ids(path: str) -> WordIds:
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
 
+    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+
     def encode(words: list[str]) -> list[list[int]]:
         # English letters need no normalising, which costs more than finding the tokens.
-        plain = {w: [token.id for token in model.tokenize(w.lower())] for w in words if w.isascii() and w.isalpha()}
-        others = [w for w in words if w not in plain]
-        coded = tokenizer.encode_batch(others, add_special_tokens=False)
-        plain.update((w, c.ids) for w, c in zip(others, coded))
-        return [plain[w] for w in words]
+        coded, others = {}, []
+        for word in words:
+            letters, mark = (word[:-1], word[-1]) if word.endswith((".", ",")) else (word, "")
+            if letters.isascii() and letters.isalpha():
+                coded[word] = [token.id for token in model.tokenize(letters.lower())] + marks[mark]
+            else:
+                others.append(word)
+        coded.update(zip(others, (c.ids for c in tokenizer.encode_batch(others, add_special_tokens=False))))
+        return [coded[word] for word in words]
 
     return WordIds(encode)
 
