@@ -43,7 +43,7 @@ _FOLD = bytes.maketrans(
 
 INDEX_SCHEMA = "ids array<bigint>, n_words array<int>, terms array<int>, counts array<int>, places binary"
 MATCH_SCHEMA = (
-    "id bigint, n_words int, matches array<struct<item_id: bigint, start: int, end: int, exact: boolean>>"
+    "segment bigint, place int, id bigint, n_words int, matches array<struct<item_id: bigint, start: int, end: int, exact: boolean>>"
 )
 
 
@@ -106,10 +106,10 @@ def _agree(starts: np.ndarray, places: np.ndarray, slop: int) -> np.ndarray:
 
 
 def search(index: DataFrame, anchored: dict[int, list], gap: int, slop: int) -> DataFrame:
-    """One row per indexed document with the test windows found in it."""
+    """One row per indexed document, told by its segment and place there, with the test windows found in it."""
     wanted = index.sparkSession.sparkContext.broadcast(anchored)
     kind = pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())])
-    schema = pa.schema([("id", pa.int64()), ("n_words", pa.int32()), ("matches", pa.list_(kind))])
+    schema = pa.schema([("segment", pa.int64()), ("place", pa.int32()), ("id", pa.int64()), ("n_words", pa.int32()), ("matches", pa.list_(kind))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,9 +138,9 @@ def search(index: DataFrame, anchored: dict[int, list], gap: int, slop: int) ->
                                 {"item_id": o, "start": max(first, 0), "end": first + len(ranked), "exact": start in exact}
                                 for o in owners
                             ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip((row["ids"], row["n_words"], matches), schema)], schema=schema
-                )
+                size = len(matches)
+                columns = ([row["segment"]] * size, range(size), row["ids"], row["n_words"], matches)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return index.mapInArrow(run, MATCH_SCHEMA)
 
@@ -167,16 +167,17 @@ def find_test_passages(
                 terms.setdefault(w, len(terms))
     gap = window + 2 * slop
     path = run_dir(spark, "positional_index")
-    index_documents(documents, terms, gap).write.parquet(path)
-    index = spark.read.schema(INDEX_SCHEMA).parquet(path)
+    index_documents(documents, terms, gap).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
+    index = spark.read.schema(f"{INDEX_SCHEMA}, segment bigint").parquet(path)
     counted = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t"))
     rarity = {r.term: r.n for r in counted.groupBy(F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("n")).collect()}
     found = [
         search(index, _windows(items.where(part == b).collect(), terms, rarity, window), gap, slop) for b in range(blocks)
     ]
-    if blocks == 1:
-        return found[0]
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return every.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    if blocks > 1:
+        # Rows may share an id or have none, so each is told by where the index holds it.
+        every = every.groupBy("segment", "place", "id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    return every.select("id", "n_words", "matches")

@@ -66,6 +66,10 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-/
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
 LEET = str.maketrans("013457@$!", "oieastasi")
 WORD = re.compile(r"\b[^\W\d_]{3,}\b")
+#: Letters as words hardly have them: five consonants in a row, or no vowel at all.
+UNSPEAKABLE_RUN, VOWEL = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}"), re.compile(r"[^bcdfghjklmnpqrstvwxz]")
+#: Rows that must hold a word with such letters before it counts as one.
+UNSPEAKABLE_ROWS = 100
 #: Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 200_000
 
@@ -161,11 +165,17 @@ def _parts(value: str) -> Iterator[str]:
                 yield plain[i:j]
 
 
+def _speakable(word: str) -> bool:
+    return not UNSPEAKABLE_RUN.search(word) and bool(VOWEL.search(word))
+
+
 def word_costs(df: DataFrame, text: str = "text") -> dict[str, float]:
     """The cost of each word that values in credential contexts contain.
 
     Words are ranked by the number of rows of ``df`` that hold them outside
     such values; the usual words of passwords keep their own rank if it is better.
+    What hardly looks like a word has to be in many rows, since a secret that was
+    once pasted elsewhere is none.
     """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64()), ("wanted", pa.bool_())])
 
@@ -202,7 +212,8 @@ def word_costs(df: DataFrame, text: str = "text") -> dict[str, float]:
         rank += r.words
     costs = dict(_WORD_COST)
     for r in counted.where("wanted").toLocalIterator():
-        costs[r.word] = min(ranks[r.n], costs.get(r.word, math.inf))
+        if r.n >= UNSPEAKABLE_ROWS or _speakable(r.word):
+            costs[r.word] = min(ranks[r.n], costs.get(r.word, math.inf))
     return costs
 
 

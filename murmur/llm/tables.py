@@ -27,8 +27,8 @@ def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
     return df.sample(fraction=min(1.0, rows / max(1, df.count())), seed=7)
 
 
-def without(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """``df`` without the rows whose doc_id is in ``ids``."""
-    gone = stored(ids.select("doc_id").distinct(), "dropped_ids")
+def without(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``df`` without the rows whose ``key`` is in ``ids``."""
+    gone = stored(ids.select(key).distinct(), "dropped_ids")
     few = gone.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(gone) if few else gone, "doc_id", "left_anti").select(df.columns)
+    return df.join(F.broadcast(gone) if few else gone, key, "left_anti").select(df.columns)

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -126,6 +127,15 @@ def test_moved_words_are_proximity_matches(make):
     assert [m[3] for m in got[2]] == [False] and got[3] == got[4] == []
 
 
+def test_rows_without_an_own_id_stay_apart(make, monkeypatch):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    docs = make([(1, item), (1, "other words"), (None, item), (None, None), (None, item)], "doc_id bigint, text string").repartition(2)
+    benchmark = make([(9, item), (8, "some other text here")], "item_id bigint, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 5)
+    rows = decontaminate.find_test_passages(docs, benchmark).collect()
+    assert sorted((r.id or 0, len(r.matches)) for r in rows) == [(0, 0), (0, 1), (0, 1), (1, 0), (1, 1)]
+
+
 URLS = {
     "https://A.example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
     "http://example.net/de/": ("example.net", "/de/", "net/", "block"),
@@ -149,6 +159,37 @@ def test_hosts_that_link_to_blocked_ones_are_blocked(make):
     assert got == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_a_portal_does_not_clear_hosts_that_link_only_to_spam(make):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/">x</a>' for h in hosts)
+    farm = [f"h{i}.info" for i in range(50)]
+    pages = [("http://portal.org/fr/", link(*farm, "news.info")), ("http://spam.net/", ""), ("http://news.info/", link("portal.org", "fine.info", "spam.net", "b.info", "c.info", "d.info"))]
+    rows = [(i, u, h) for i, (u, h) in enumerate([*pages, *((f"http://{h}/", link("spam.net")) for h in farm)])]
+    verdicts = {r.host: r.verdict for r in urls.judge(make(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(verdicts[h] == "block" for h in farm) and verdicts["news.info"] == verdicts["portal.org"] == "allow"
+
+
+def test_host_scores_equal_plain_iteration(make):
+    rng = random.Random(8)
+    hosts = [f"h{i}" for i in range(40)]
+    links = sorted({(rng.choice(hosts[:30]), rng.choice(hosts)) for _ in range(150)})
+    links = [(a, b) for a, b in links if a != b]
+    seeds = [("h1", 1.0, 0.0), ("h2", 0.5, 0.0), ("h3", 0.0, 1.0), ("alone", 1.0, 0.0)]
+    got = urls.host_scores(make(seeds, "host string, trust double, distrust double"), make(links, "source string, target string")).collect()
+    for kind, at, edges in (("trust", 1, links), ("distrust", 2, [(b, a) for a, b in links])):
+        own = {s[0]: s[at] for s in seeds}
+        out, score = Counter(a for a, _ in edges), dict.fromkeys({*own, *(h for e in edges for h in e)}, 0.0)
+        for _ in range(300):
+            new = {h: 0.15 * own.get(h, 0) for h in score}
+            for a, b in edges:
+                new[b] += 0.85 * score[a] / out[a]
+            score = new
+        assert {r.host: r[kind] for r in got} == pytest.approx(score, rel=1e-3)
+
+
+def test_no_pages_and_no_links(make):
+    assert urls.judge(make([], "page_id bigint, url string, html string")).collect() == []
+
+
 def test_flow_is_cheapest():
     flow = shards.min_cost_flow([10, 4, 0], [7, 7], [[0, 1], [1, 0], [1, 1]])
     assert [sum(f) for f in flow] == [10, 4, 0] and flow[0][0] == 7 and flow[1][1] == 4
@@ -193,6 +234,14 @@ def test_pipeline_stages_keep_columns_and_decide(spark, odd):
     assert [s[0] for s in corpus_pipeline.STAGES] == ["quality", "near duplicates", "benchmark passages", "secrets", "tokens"]
 
 
+def test_test_passages_go_also_without_an_id(spark, make, tmp_path):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    make([(9, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = make([(1, f"x {item}", "en"), (None, f"{item} y", "en"), (None, "clean", None), (2, None, None), (2, "fine", None)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.drop_test_passages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == ["", "clean", "fine"]
+
+
 def test_one_row_of_each_group_stays(spark, make):
     text = "one two three four five six seven eight nine ten"
     rows = [(2, text, "en", "s", 1), (1, text, "en", "s", 1), (1, text, "en", "s", 1), (3, None, None, None, None), (None, text, "en", "s", 1)]
