@@ -99,9 +99,11 @@ def _terms_py(text, stops):
 def test_vocabulary_and_tfidf_match_brute_force(spark, sf0001):
     stops = set(terms.load_stop_words(spark, sf0001))
     out = f"{spark.conf.get('spark.checkpoint.dir')}/tfidf-test"
-    splits = datasets.stored_splits(spark, sf0001, out)
-    idf = {r.term: r.idf for r in terms.fit_vocabulary(splits, sorted(stops)).collect()}
-    rows = splits.collect()
+    posts_terms = terms.labelled_terms(spark, sf0001, out)
+    fitted = terms.fit_vocabulary(posts_terms, out)
+    idf = {r.term: r.idf for r in fitted.collect()}
+    assert {r.term for r in terms.top_terms(spark, sf0001).collect()} == set(idf)
+    rows = datasets.labelled_splits(spark, sf0001).select("id", "split", "full_text").collect()
     train = [r for r in rows if r.split == "train"]
     total = collections.Counter()
     doc = collections.Counter()
@@ -114,9 +116,8 @@ def test_vocabulary_and_tfidf_match_brute_force(spark, sf0001):
     n = len(train)
     for t in vocab:
         assert idf[t] == pytest.approx(math.log((1 + n) / (1 + doc[t])) + 1)
-    counts = terms.tfidf.term_counts(terms.with_terms(splits, sorted(stops)), "id", "terms")
     weights = collections.defaultdict(dict)
-    for r in terms.tfidf.tfidf_weights(counts, terms.fit_vocabulary(splits, sorted(stops))).collect():
+    for r in terms.tfidf.tfidf_weights(posts_terms, fitted).collect():
         weights[r.id][r.term] = r.weight
     for r in rows[:200]:
         c = collections.Counter(t for t in _terms_py(r.full_text, stops) if t in idf)
