@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from murmur.plans import posts
-from murmur.sources.pages import page_posts
+from murmur.sources.pages import page_posts, parse_html
 
 # Made-up page markup for the test: one full post, one with only an id,
 # one without an id, entities, a truncated last post.
@@ -31,6 +33,32 @@ def test_fields_and_sentinels():
     assert rows[2][3] == "half"
 
 
+def show(node):
+    """A tree as nested markup."""
+    return node if isinstance(node, str) else f"<{node.tag}>{''.join(map(show, node.children))}</{node.tag}>"
+
+
+@pytest.mark.parametrize("markup, tree", [
+    ("<a>one<a>two", "<a>one</a><a>two</a>"),
+    ("<ul><li>one<li>two<ul><li>three</ul><li>four</ul>", "<ul><li>one</li><li>two<ul><li>three</li></ul></li><li>four</li></ul>"),
+    ("<p>one<div>two</div>", "<p>one</p><div>two</div>"),
+    ("<p><b>one<p>two</b> three", "<p><b>one</b></p><p><b>two</b> three</p>"),
+    ("<b>1<p>2</b>3</p>", "<b>1</b><p><b>2</b>3</p>"),
+    ("<p>1<b>2<i>3</b>4</i>5</p>", "<p>1<b>2<i>3</i></b><i>4</i>5</p>"),
+    ("<a>1<div>2<div>3</a>4", "<a>1</a><div><a>2</a><div><a>3</a>4</div></div>"),
+    ("<b><template><i>x</template>y</b>z", "<b><template><i>x</i></template>y</b>z"),
+    ("<table><tr><td>1<td>2<tr><td>3</table>", "<table><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></table>"),
+    ("</b>x</p><br>y", "x<br></br>y"),
+])
+def test_unclosed_markup_follows_the_rules_of_html(markup, tree):
+    assert show(parse_html(markup)) == f"<#root>{tree}</#root>"
+
+
+def test_an_unclosed_title_does_not_swallow_the_body():
+    page = '<shreddit-post id="x"><a slot="title"><b>Title<a slot="text-body"><div class="md"><p>Body<p>more</div></a></shreddit-post>'
+    assert page_posts(page)[0][2:4] == ("Title", "Body\nmore")
+
+
 def test_empty_md_gives_empty_content():
     rows = page_posts('<shreddit-post id="x"><a slot="text-body"><div class="md"></div></a></shreddit-post>')
     assert rows[0][3] == ""
