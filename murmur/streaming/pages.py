@@ -61,6 +61,17 @@ def first_sightings(polls: DataFrame) -> DataFrame:
     )
 
 
+def sightings_within(polls: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Each non-null post id once per ``within``, with the time of that poll.
+
+    For streams without an end: Spark forgets an id once all polls up to
+    ``within`` after it have come in, so state does not grow with the posts
+    ever seen.  An id that shows up again later counts as new; polls that
+    come in later than that are left out."""
+    rows = polls.where("postId is not null").select("postId", F.col("poll_ts").alias("first_seen"))
+    return rows.withWatermark("first_seen", within).dropDuplicatesWithinWatermark(["postId"])
+
+
 # --- batches per tab --------------------------------------------------------------
 
 POST_FIELDS = ("postId", "title", "content", "score", "comments", "flair")
@@ -206,9 +217,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
 
 
-def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Append each post's first sighting to the Parquet table ``out``."""
-    writer = first_sightings(polls).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True, within: str | None = None):
+    """Append each post's first sighting, ever or ``within`` a time, to the Parquet table ``out``."""
+    sightings = sightings_within(polls, within) if within else first_sightings(polls)
+    writer = sightings.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).outputMode("append").start(out)
 
 

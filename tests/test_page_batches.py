@@ -42,3 +42,17 @@ def test_files_hold_the_first_sighting_of_each_post(spark):
     for path in tables:
         back = read_posts_csv(spark, path).collect()
         assert sorted((r["Post ID"], r["Title"], r["Votes"]) for r in back) == [("a", "b", "1.2k"), ("c", 'say "hi",\nyou', "1.2k"), ("d", "late", "1.2k")]
+
+
+def test_sightings_within_a_time_forget_old_posts(spark):
+    out = run_dir(spark, "sightings-test")
+    for minute, ids in ((0, "ab"), (5, "ac"), (9, "b"), (40, "d"), (41, "e"), (42, "ad")):
+        rows = [("tab", T0 + dt.timedelta(minutes=minute), i, "t", "c", "1", "2", "f") for i in (*ids, None)]
+        spark.createDataFrame(rows, POLL).coalesce(1).write.mode("append").parquet(f"{out}/polls")
+    stream = spark.readStream.schema(POLL).option("maxFilesPerTrigger", 1).parquet(f"{out}/polls")
+    query = pages.start_first_sightings(stream, f"{out}/seen", f"{out}/checkpoint", within="10 minutes")
+    query.awaitTermination()
+    seen = sorted((r.postId, (r.first_seen - T0).seconds // 60) for r in spark.read.parquet(f"{out}/seen").collect())
+    assert seen == [("a", 0), ("a", 42), ("b", 0), ("c", 5), ("d", 40), ("e", 41)]
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(held) <= 5 and held[-1] == 3
