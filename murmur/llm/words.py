@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-
-import numpy as np
+from struct import pack
 
 #: Words whose ids are remembered; beyond that, remembering starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -26,8 +25,8 @@ class WordIds:
         """The ids of each document, given as its words."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*documents) - self.known.keys())
+        new = list(set().union(*documents).difference(self.known))
         for start in range(0, len(new), BATCH_WORDS):
             part = new[start : start + BATCH_WORDS]
-            self.known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(part, self.encode_words(part)))
+            self.known.update((word, pack(f"<{len(ids)}I", *ids)) for word, ids in zip(part, self.encode_words(part)))
         return [b"".join(map(self.known.__getitem__, words)) for words in documents]
