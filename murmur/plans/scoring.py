@@ -90,3 +90,17 @@ def score_files(files: DataFrame, classifier: TextClassifier, out: str) -> DataF
 def score_new_posts(spark: SparkSession, root: str) -> DataFrame:
     """Score the posts of all collector files with the stored classifier."""
     return score_files(read_table(spark, root, "feed_files"), load_classifier(spark, root), run_dir(spark, "score_new_posts"))
+
+
+def explain_flagged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """For every post of the collector files that the stored classifier flags:
+    its words and how far each of them drives the flag.
+
+    The explanations are stored beside the predictions."""
+    out = run_dir(spark, "explain_flagged_posts")
+    classifier = load_classifier(spark, root)
+    predictions = score_files(read_table(spark, root, "feed_files"), classifier, out)
+    raw = posts.drop_empty_text(posts.ensure_full_text(spark.read.parquet(f"{out}/posts"))).select("source_file", "pos", "full_text")
+    flagged = predictions.where("predicted_label = 1").join(raw, ["source_file", "pos"])
+    effects = token_models.word_effects(flagged, read_table(spark, root, "encoder_vectors"), classifier.params, ("source_file", "pos"))
+    return write_table(effects, f"{out}/explanations")

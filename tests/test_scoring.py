@@ -23,7 +23,7 @@ def plain_classifier(root: str):
     units = sorted(table(root, "classifier_units", "layer, unit, weights, bias"))
 
     def probability(text: str, engagement: int) -> float:
-        words = ["[CLS]", *re.findall(r"[^\W_]+", text.lower())][:512]
+        words = ["[CLS]", *re.findall(r"\w+", text.lower())][:512]
         values = [*np.mean([vectors.get(w, vectors["[UNK]"]) for w in words], axis=0), len(text), engagement]
         for layer in (1, 2, 3):
             sums = [float(np.dot(w, values)) + b for at, _, w, b in units if at == layer]
@@ -51,6 +51,24 @@ def test_new_posts_are_scored_as_in_plain_python(spark, sf0001):
         assert row.predicted_label == int(want >= 0.5)
 
 
+def test_effects_of_words_match_leaving_them_out(spark, sf0001):
+    vectors = {t: np.array(v, dtype=float) for t, v in table(sf0001, "encoder_vectors", "token, vector")}
+    params = mlp.unpack(mlp.init_parameters(130, 3), 130)
+    # Made-up posts: words in and out of the vocabulary, repeats, no word at all, and more than the encoder reads.
+    texts = ["I am so tired, SO tired of zzq and under_score", "?!", "", "day " * 600 + "sad"]
+    df = spark.createDataFrame([(n, t, len(t), 2 * n) for n, t in enumerate(texts)], "pos int, full_text string, text_length bigint, engagement_score bigint")
+    rows = token_models.word_effects(df, spark.read.parquet(f"{sf0001}/encoder_vectors.parquet"), params, ("pos",)).collect()
+
+    def logit(words, n):
+        mean = np.mean([vectors.get(w, vectors["[UNK]"]) for w in ["[CLS]", *words]], axis=0)
+        return mlp.logits(params, np.array([[*mean, len(texts[n]), 2 * n]]))[0]
+
+    read = [re.findall(r"\w+", t.lower())[:511] for t in texts]
+    assert {(r.pos, r.word): r.n for r in rows} == {(n, w): words.count(w) for n, words in enumerate(read) for w in words}
+    for r in rows:
+        assert r.effect == pytest.approx(logit(read[r.pos], r.pos) - logit([w for w in read[r.pos] if w != r.word], r.pos), abs=1e-9)
+
+
 def test_labellers_are_compared_over_the_same_posts(spark, odd):
     rows = {r.labeller: r for r in labels.compare_distress_labellers(spark, odd).collect()}
     assert set(rows) == {"lexicon", "auto", "classifier"}
