@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import alignment, bpe, decontaminate, html_text, jaccard, langid, packing, quality, secrets, shards, urls, vectors, whitening
+from murmur.llm import alignment, bpe, decontaminate, hosts, html_text, jaccard, langid, packing, quality, secrets, shards, urls, vectors, whitening
 from murmur.llm.tables import stored
 from murmur.session import read_table
 
@@ -155,3 +155,8 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     return rated.withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"}).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def host_trust_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trust and distrust of every host that linked pages name, to review whom to block."""
+    return hosts.report(read_table(spark, root, "linked_pages"), read_table(spark, root, "host_reviews"))
