@@ -41,7 +41,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How text is cut into words before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a task remembers; older ones are encoded again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Bytes from which a word counts as very long.
 LONG_WORD = 200
 #: Sum of squared word lengths, in bytes, from which words form a new batch.
