@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from murmur.functions import text as tx
+from murmur.session import stream_partitions
 from murmur.sources.files import EXPORT_COLUMNS
 
 
@@ -213,15 +214,17 @@ def final_collection(reports: DataFrame) -> DataFrame:
 # --- running the queries ----------------------------------------------------------
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+def _start(spark: SparkSession, writer, available_now: bool, out: str | None = None):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    with stream_partitions(spark):
+        return writer.start(out)
 
 
 def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True, within: str | None = None):
     """Append each post's first sighting, ever or ``within`` a time, to the Parquet table ``out``."""
     sightings = sightings_within(polls, within) if within else first_sightings(polls)
     writer = sightings.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).outputMode("append").start(out)
+    return _start(polls.sparkSession, writer.outputMode("append"), available_now, out)
 
 
 def batch_posts(batches: DataFrame) -> DataFrame:
@@ -276,7 +279,7 @@ def start_tab_batches(polls: DataFrame, out: str, checkpoint: str, size: int = 1
                       max_wait: dt.timedelta = dt.timedelta(minutes=1), available_now: bool = True):
     """Run the per-tab batcher; closed batches are written as files per trigger."""
     writer = tab_batches(polls, size, max_wait).writeStream.foreachBatch(_batch_sink(out))
-    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+    return _start(polls.sparkSession, writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def flush_tab_batches(spark: SparkSession, out: str) -> DataFrame:
@@ -292,4 +295,4 @@ def start_tab_collection(polls: DataFrame, out: str, checkpoint: str, target: in
                          deadline: dt.timedelta = dt.timedelta(minutes=5), available_now: bool = True):
     """Append each tab's running totals to the Parquet table ``out``."""
     writer = tab_collection(polls, target, deadline).writeStream.format("parquet")
-    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).outputMode("append").start(out)
+    return _start(polls.sparkSession, writer.option("checkpointLocation", checkpoint).outputMode("append"), available_now, out)

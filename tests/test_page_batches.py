@@ -56,3 +56,17 @@ def test_sightings_within_a_time_forget_old_posts(spark):
     assert seen == [("a", 0), ("a", 42), ("b", 0), ("c", 5), ("d", 40), ("e", 41)]
     held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
     assert max(held) <= 5 and held[-1] == 3
+
+
+def test_streams_hold_no_more_partitions_than_cores(spark):
+    out = run_dir(spark, "partitions-test")
+    spark.createDataFrame([("tab", T0, "a", "t", "c", "1", "2", "f")], POLL).write.parquet(f"{out}/polls")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = pages.start_first_sightings(spark.readStream.schema(POLL).parquet(f"{out}/polls"), f"{out}/seen", f"{out}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
