@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.plans.scoring import TextClassifier, score_raw_posts
+from murmur.session import stream_partitions
 from murmur.sources import feeds
 from murmur.streaming.ingest import report_files
 
@@ -46,7 +47,8 @@ def start_monitor(
     input is used up, or every ``interval`` when not ``available_now``."""
     writer = files.writeStream.foreachBatch(_batch_scorer(classifier, out)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with stream_partitions(files.sparkSession):
+        return writer.start()
 
 
 def distress_by_day(spark: SparkSession, out: str) -> DataFrame:
