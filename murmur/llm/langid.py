@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from murmur.llm.batches import text_slices, texts
-from murmur.llm.tables import bounded_sample, stored
+from murmur.llm.tables import stored
 
 ORDER = 4
 UNKNOWN = "und"
@@ -39,8 +39,8 @@ UNKNOWN = "und"
 FILE_GRAMS, HELD_GRAMS = 2_000_000, 16_000_000
 #: Chance of a letter that a language does not have.
 STRANGE = np.exp(-16.0)
-#: Training rows, about, used to calibrate scores and rejection.
-CALIBRATION_ROWS = 2_000
+#: How fast a score may fall with a rival's closeness; training texts tell which fits best.
+SHARPNESS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
 #: Share of training texts that count as typical of their language.
 TYPICAL = 0.999
 SPACE = 32
@@ -257,36 +257,31 @@ def train(df: DataFrame, order: int = ORDER, text: str = "text", lang: str = "la
         files.setdefault(row.table, []).append(row.file)
     models = LanguageModels(order, languages, files)
     if languages:
-        _calibrate(models, bounded_sample(known.select(F.col(text).alias("text"), F.col(lang).alias("lang")), CALIBRATION_ROWS))
+        _calibrate(models, known.select(F.col(text).alias("text"), F.col(lang).alias("lang")))
     return models
 
 
-def _calibrate(models: LanguageModels, sample: DataFrame) -> None:
-    """Set what cross-entropy is typical, and how fast the score falls with a rival's closeness."""
-    names = models.languages
+def _calibrate(models: LanguageModels, known: DataFrame) -> None:
+    """Set what cross-entropy is typical, and how fast the score falls with a rival's
+    closeness, from every training text that has letters."""
+    places = {name: i for i, name in enumerate(models.languages)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE):
             entropy, sizes = models.entropies(texts(batch, "text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(list(entropy), pa.list_(pa.float64()))],
-                names=["lang", "size", "entropy"],
-            )
-
-    rows = [r for r in sample.mapInArrow(run, "lang string, size bigint, entropy array<double>").collect() if r.lang in names and r.size]
-    entropy = np.array([r.entropy for r in rows]).reshape(len(rows), len(names))
-    own = np.array([names.index(r.lang) for r in rows], np.int64)
-    for j, name in enumerate(names):
-        if (own == j).any():
-            models.limits[name] = float(np.quantile(entropy[own == j, j], TYPICAL)) + 0.5
-
-    def loss(sharpness: float) -> float:
-        logits = -sharpness * entropy
-        logits -= logits.max(axis=1, keepdims=True)
-        return float((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(own)), own]).mean())
-
-    if len(own):
-        models.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
+            own = entropy[np.arange(len(entropy)), [places[name] for name in batch.column("lang").to_pylist()]]
+            nearness = entropy.min(axis=1, keepdims=True) - entropy
+            losses = [np.log(np.exp(s * nearness).sum(axis=1)) + s * (own - entropy.min(axis=1)) for s in SHARPNESS]
+            rows = pa.RecordBatch.from_arrays([batch.column("lang").cast(pa.string()), *map(pa.array, [own, *losses])], names=["lang", "own", *columns])
+            yield rows.filter(pa.array(sizes > 0))
+
+    columns = [f"loss{i}" for i in range(len(SHARPNESS))]
+    fits = known.mapInArrow(run, ", ".join(["lang string", "own double", *(f"{c} double" for c in columns)]))
+    typical = F.percentile_approx("own", TYPICAL, 100_000).alias("typical")
+    found = fits.groupBy("lang").agg(typical, *[F.sum(c).alias(c) for c in columns]).collect()
+    models.limits.update({row.lang: row.typical + 0.5 for row in found})
+    if found:
+        models.sharpness = SHARPNESS[int(np.argmin([sum(row[c] for row in found) for c in columns]))]
 
 
 def identify(df: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:

@@ -200,3 +200,9 @@ def test_jobs_return_every_row_of_odd_tables(spark, odd, job):
 def test_scan_digest(make):
     df = secrets.scan(make([("token=abcdefghijkl ffffffffffffffff",)], "text string"))
     assert df.select(secrets.listed(F.col("spans"))).first()[0] == "assign:0:18,hex:19:35"
+
+
+def test_every_training_text_sets_what_is_typical(make):
+    rare = [(f"{letter * 3} {letter * 5}", letter) for letter in "bcdefgh"]
+    models = langid.train(make([("a aa aaa", "a")] * 4_000 + rare, "text string, lang string"))
+    assert sorted(models.limits) == models.languages == list("abcdefgh")
