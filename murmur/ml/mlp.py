@@ -7,7 +7,7 @@ Training is synchronous model averaging.  Each epoch the current weights and
 Adam moments are broadcast (their size is the model's, checked against a
 bound); the rows are dealt into shards of bounded size by a seeded hash of
 id and epoch, so every epoch reshuffles; each shard runs mini-batch Adam over
-its rows in one ``applyInPandas`` call; the shards' weights and moments are
+its rows in one ``applyInArrow`` call; the shards' weights and moments are
 averaged by row count on the cluster, in fixed-size chunks, and only the
 averaged model (its size independent of the data) reaches the driver.  With
 one shard this is exactly sequential mini-batch training.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -99,14 +100,15 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -z))
 
 
-def _train_rows(flat, m, v, step, x, y, width, lr, batch_size, rng, hidden=HIDDEN):
-    """Mini-batch Adam over rows in the given order; returns the new state
-    and the summed per-row training loss."""
+def _train_rows(flat, m, v, step, x, y, order, width, lr, batch_size, rng, hidden=HIDDEN):
+    """Mini-batch Adam over the rows numbered by ``order``; returns the new
+    state and the summed per-row training loss."""
     b1, b2 = ADAM_BETAS
     keep = 1.0 - DROPOUT
     loss_sum = 0.0
-    for start in range(0, len(y), batch_size):
-        xb, yb = x[start:start + batch_size], y[start:start + batch_size]
+    for start in range(0, len(order), batch_size):
+        rows = order[start:start + batch_size]
+        xb, yb = x[rows], y[rows]
         p = unpack(flat, width, hidden)
         a1 = xb @ p["w1"] + p["b1"]
         d1 = (rng.random(a1.shape) < keep) / keep
@@ -133,24 +135,27 @@ def _train_rows(flat, m, v, step, x, y, width, lr, batch_size, rng, hidden=HIDDE
 
 
 SHARD_OUT = "chunk int, n bigint, loss double, steps bigint, values array<double>"
+SHARD_ARROW = pa.schema([
+    ("chunk", pa.int32()), ("n", pa.int64()), ("loss", pa.float64()), ("steps", pa.int64()), ("values", pa.list_(pa.float64()))
+])
 
 
 def _shard_trainer(state_bc, width: int, lr: float, batch_size: int, seed: int, epoch: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
         flat, m, v, step = state_bc.value
-        shard = int(key[0])
-        rng = np.random.default_rng([seed, epoch, shard])
-        pdf = pdf.sort_values("id", kind="stable")
-        order = rng.permutation(len(pdf))
-        x = np.stack(pdf["features"].to_numpy())[order]
-        y = pdf["label"].to_numpy(dtype=np.float64)[order]
-        flat, m, v, steps, loss = _train_rows(flat.copy(), m.copy(), v.copy(), step, x, y, width, lr, batch_size, rng)
+        rng = np.random.default_rng([seed, epoch, key[0].as_py()])
+        # One matrix for the whole shard: a row object for each vector takes several times its memory.
+        x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in rows["features"].chunks]).reshape(-1, width)
+        y = rows["label"].to_numpy().astype(np.float64)
+        by_id = rows["id"].to_pandas().reset_index(drop=True).sort_values(kind="stable").index.to_numpy()
+        order = by_id[rng.permutation(len(by_id))]
+        flat, m, v, steps, loss = _train_rows(flat.copy(), m.copy(), v.copy(), step, x, y, order, width, lr, batch_size, rng)
         state = np.concatenate([flat, m, v])
         n = len(y)
-        rows = []
+        chunks = []
         for c, at in enumerate(range(0, len(state), AVERAGE_CHUNK)):
-            rows.append((c, n, loss if c == 0 else 0.0, steps - step, (state[at:at + AVERAGE_CHUNK] * n).tolist()))
-        return pd.DataFrame(rows, columns=["chunk", "n", "loss", "steps", "values"])
+            chunks.append((c, n, loss if c == 0 else 0.0, steps - step, (state[at:at + AVERAGE_CHUNK] * n).tolist()))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*chunks), SHARD_ARROW.types)], schema=SHARD_ARROW)
 
     return run
 
@@ -250,7 +255,7 @@ def train(
         dealt = train_rows.withColumn(
             "_shard", F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(epoch)), F.lit(shards)).cast("int")
         )
-        out = dealt.select("_shard", "id", "features", "label").groupBy("_shard").applyInPandas(
+        out = dealt.select("_shard", "id", "features", "label").groupBy("_shard").applyInArrow(
             _shard_trainer(bc, width, lr, batch_size, seed, epoch), SHARD_OUT
         )
         state, train_loss, steps = _average(out, 3 * size)

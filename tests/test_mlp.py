@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from murmur.ml import mlp
@@ -86,3 +89,19 @@ def test_stream_scoring_equals_batch(spark, data):
 def test_missing_model_is_an_error(spark):
     with pytest.raises(Exception):
         mlp.load_model(spark, os.path.join(tempfile.mkdtemp(prefix="mlp-none-"), "absent"))
+
+
+def test_a_shard_takes_little_more_memory_than_its_matrix():
+    rows, width = 20_000, 130
+    values = np.random.default_rng(3).normal(size=rows * width)
+    features = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * width + 1, width), pa.int32()), pa.array(values))
+    shard = pa.table({"id": [f"r{i}" for i in range(rows)], "features": features, "label": np.arange(rows) % 2})
+    size = mlp.parameter_count(width)
+    state = SimpleNamespace(value=(mlp.init_parameters(width, 1), np.zeros(size), np.zeros(size), 0))
+    tracemalloc.start()
+    try:
+        mlp._shard_trainer(state, width, 1e-4, 2_000, 1, 1)((pa.scalar(0),), shard)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * values.nbytes
