@@ -130,13 +130,14 @@ def host_scores(seeds: DataFrame, links: DataFrame, guarded: bool = False) -> Da
         )).alias("kind", "seed"),
     )
     own = (1 - DAMPING) * F.col("seed")
+    # Scores go from task to task: sent out whole, those of every round would pass through the driver.
     scores, moved = stored(start.withColumns({"score": own, "before": F.lit(0.0)}), "host_scores"), 1.0
     while moved > SETTLED:
         for _ in range(ROUNDS_AT_ONCE):
-            told = votes.join(scores.where("score > 0").select("kind", F.col("host").alias("from"), "score"), ["kind", "from"])
+            told = votes.join(scores.where("score > 0").select("kind", F.col("host").alias("from"), "score").hint("shuffle_hash"), ["kind", "from"])
             heard = told.groupBy("kind", "host").agg(F.sum(F.col("share") * F.col("score")).alias("heard"))
             mixed = own + DAMPING * F.coalesce("heard", F.lit(0.0))
-            scores = scores.join(heard, ["kind", "host"], "left").select("host", "kind", "seed", mixed.alias("score"), F.col("score").alias("before"))
+            scores = scores.join(heard.hint("shuffle_hash"), ["kind", "host"], "left").select("host", "kind", "seed", mixed.alias("score"), F.col("score").alias("before"))
         scores = stored(scores, "host_scores")
         moved = scores.where("score > 0").agg(F.max(1 - F.col("before") / F.col("score"))).first()[0] or 0.0
     pick = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("score"))).alias(kind)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from murmur.llm import hosts, jobs
+from murmur.llm import hosts, jobs, urls
 
 PAGES = [
     (1, "https://user:pw@A.example:8080/x?//no", '<a href=" https://B.example/1 ">x</a><a href="//b.example">y</a><a href=/local>z</a><!-- <a href="//c.example">n</a> -->'),
@@ -44,3 +44,16 @@ def test_report_job(spark, sf0001, odd):
         rows = jobs.host_trust_report(spark, root).collect()
         assert len({r.host for r in rows}) == len(rows) and sum(r.links_to for r in rows) == sum(r.linked_from for r in rows) > 0
         assert all(r.trust >= 0.15 for r in rows if r.review == "trusted") and all(r.distrust >= 0.15 for r in rows if r.review == "spam")
+
+
+def test_rounds_send_no_scores_through_the_driver(make, monkeypatch):
+    plans, store = [], urls.stored
+
+    def stored(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, name)
+
+    monkeypatch.setattr(urls, "stored", stored)
+    urls.host_scores(make([("a", 1.0, 0.0)], "host string, trust double, distrust double"), make([("a", "b")], "source string, target string"))
+    rounds = [plan for name, plan in plans if name == "host_scores"][1:]
+    assert rounds and not any("BroadcastHashJoin" in plan for plan in rounds)
