@@ -6,13 +6,13 @@ Structured Streaming source and keep per-key state in Spark's state store,
 so a restart from the checkpoint resumes exactly where it stopped:
 
 * ``first_sightings``: each post once, at its first sighting (state per
-  post id: when it was first seen; never evicted).
+  post id: when it was first seen; never evicted), as a plain aggregation.
 * ``tab_batches``: each tab's newly seen posts cut into batches that close at
   ``size`` posts or ``max_wait`` after the previous close.
 * ``tab_collection``: each tab's running count of distinct posts until a
   target count or a deadline.
 
-The per-key logic is sequential in poll time, so it runs in
+The logic per tab is sequential in poll time, so it runs in
 ``applyInPandasWithState``: Spark shuffles rows by key and hands each key's
 rows of a micro-batch to one call, with that key's state.  Per-tab state is
 the tab's open batch and its seen ids, bounded by what one tab shows.
@@ -37,29 +37,17 @@ from murmur.sources.files import EXPORT_COLUMNS
 
 # --- first sighting of each post -------------------------------------------------
 
-SIGHTING = "postId string, first_seen timestamp"
-
-
-def _first_sighting(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = min(pdf["poll_ts"].min() for pdf in pdfs)
-    state.update((first,))
-    yield pd.DataFrame({"postId": [key[0]], "first_seen": [first]})
-
-
 def first_sightings(polls: DataFrame) -> DataFrame:
-    """Each non-null post id once, with the earliest poll time in the
-    micro-batch where it first appears.  Rows must arrive in poll order
-    across micro-batches (as a collector appends them)."""
-    return (
-        polls.filter(F.col("postId").isNotNull())
-        .select("postId", "poll_ts")
-        .groupBy("postId")
-        .applyInPandasWithState(
-            _first_sighting, SIGHTING, "first_seen timestamp", "append", GroupStateTimeout.NoTimeout
-        )
-    )
+    """Each non-null post id of a trigger with first_seen, its earliest poll
+    time, and new: whether no trigger before brought it.
+
+    For output mode "update".  A trigger's rows all carry its start time, which
+    its checkpoint keeps for a repeated run, so an id is new while it has met
+    one start time only.  Rows must arrive in poll order across triggers (as a
+    collector appends them)."""
+    rows = polls.where("postId is not null").select("postId", "poll_ts", F.current_timestamp().alias("_came"))
+    seen = rows.groupBy("postId").agg(F.min("poll_ts").alias("first_seen"), F.min("_came").alias("_from"), F.max("_came").alias("_to"))
+    return seen.select("postId", "first_seen", (F.col("_from") == F.col("_to")).alias("new"))
 
 
 def sightings_within(polls: DataFrame, within: str = "1 hour") -> DataFrame:
@@ -221,10 +209,18 @@ def _start(spark: SparkSession, writer, available_now: bool, out: str | None = N
 
 
 def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True, within: str | None = None):
-    """Append each post's first sighting, ever or ``within`` a time, to the Parquet table ``out``."""
-    sightings = sightings_within(polls, within) if within else first_sightings(polls)
-    writer = sightings.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _start(polls.sparkSession, writer.outputMode("append"), available_now, out)
+    """Append each post's first sighting, ever or ``within`` a time, to the Parquet table ``out``.
+
+    First sightings ever lie in a partition ``trigger`` for each trigger; a repeated trigger replaces its own."""
+    if within:
+        writer = sightings_within(polls, within).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        return _start(polls.sparkSession, writer.outputMode("append"), available_now, out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where("new").drop("new").write.mode("overwrite").parquet(os.path.join(out, f"trigger={batch_id}"))
+
+    writer = first_sightings(polls).writeStream.foreachBatch(write).outputMode("update")
+    return _start(polls.sparkSession, writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def batch_posts(batches: DataFrame) -> DataFrame:

@@ -70,3 +70,17 @@ def test_streams_hold_no_more_partitions_than_cores(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+
+
+def test_first_sightings_are_kept_by_a_plain_aggregation(spark):
+    out = run_dir(spark, "first-sightings-test")
+    for run, polls in enumerate([[(0, "ab"), (5, "ca")], [(9, "bd"), (40, "a")], [(41, "de")]]):
+        for minute, ids in polls:
+            rows = [("tab", T0 + dt.timedelta(minutes=minute + late), i, "t", "c", "1", "2", "f") for i in (*ids, None) for late in (1, 0)]
+            spark.createDataFrame(rows, POLL).coalesce(1).write.mode("append").parquet(f"{out}/polls")
+        stream = spark.readStream.schema(POLL).option("maxFilesPerTrigger", 1).parquet(f"{out}/polls")
+        query = pages.start_first_sightings(stream, f"{out}/seen", f"{out}/checkpoint")
+        query.awaitTermination()
+        assert query.recentProgress[0]["stateOperators"][0]["operatorName"] == "stateStoreSave"
+    seen = sorted((r.postId, (r.first_seen - T0).seconds // 60) for r in spark.read.parquet(f"{out}/seen").collect())
+    assert seen == [("a", 0), ("b", 0), ("c", 5), ("d", 9), ("e", 41)]
