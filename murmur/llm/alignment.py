@@ -40,6 +40,8 @@ from murmur.llm.words import WordIds
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Linked id pairs that may be sent to every task; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
+#: Bytes of text that a task aligns at once; lists of tokens and links take many times as much.
+SLICE = 1 << 20
 #: A space between two visible characters: no token of either vocabulary reaches across its start.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LINK = T.StructType([T.StructField(name, T.IntegerType()) for name in ("first", "second", "times")])
@@ -187,7 +189,7 @@ def align(df: DataFrame, text: str = "text", first: str | None = None, second: s
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = os.environ.get("TOKENIZER_DIR", "")
         aligner = _aligner(first or os.path.join(folder, FIRST_FILE), second or os.path.join(folder, SECOND_FILE))
-        for batch in text_slices(batches, "__text"):
+        for batch in text_slices(batches, "__text", SLICE):
             *counts, written, pairs = zip(*aligner.documents(texts(batch, "__text")))
             offsets = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             values = [pa.array(column, pa.int32()) for column in np.concatenate(pairs).T]

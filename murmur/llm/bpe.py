@@ -40,8 +40,10 @@ from murmur.llm.batches import text_slices, texts
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How text is cut into words before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a task remembers; older ones are encoded again.
-REMEMBERED_WORDS = 500_000
+#: Distinct words whose ids a task remembers; beyond that only those of the texts at hand stay.
+REMEMBERED_WORDS = 100_000
+#: Bytes of text that a task encodes at once.
+SLICE = 1 << 20
 #: Bytes from which a word counts as very long.
 LONG_WORD = 200
 #: Sum of squared word lengths, in bytes, from which words form a new batch.
@@ -167,6 +169,17 @@ class Coder:
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([counts for _, counts in found]))])
 
+    def _forget(self, kept: list[str]) -> None:
+        """Remember only the ids of the known words ``kept``."""
+        index = np.fromiter(map(self.known.__getitem__, kept), np.int64, len(kept))
+        self.ids, sizes = self._gather(index)
+        self.known, self.ends = dict(zip(kept, range(len(kept)))), np.concatenate([[0], np.cumsum(sizes)])
+
+    def _gather(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words numbered ``index`` in order, and how many each has."""
+        starts, sizes = self.ends[index], self.ends[index + 1] - self.ends[index]
+        return self.ids[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
+
     def encode(self, documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and how many each document has."""
         found = [self.split.findall(text) for text in documents]
@@ -174,16 +187,12 @@ class Coder:
         distinct = set(words)
         fresh = distinct.difference(self.known)
         if len(self.known) + len(fresh) > REMEMBERED_WORDS:
-            self.known, self.ids, self.ends = {}, np.empty(0, np.int32), np.zeros(1, np.int64)
-            fresh = distinct
+            self._forget(list(distinct - fresh))
         if fresh:
             self._learn(list(fresh))
         index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        starts, sizes = self.ends[index], self.ends[index + 1] - self.ends[index]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(starts - ends + sizes, sizes)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, found)])]
+        ids, sizes = self._gather(index)
+        upto = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, found)])]
         return ids, np.diff(upto)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -235,7 +244,7 @@ def encode(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(vocabulary_path(vocabulary))
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE):
             ids, counts = own.encode(texts(batch, text))
             columns = [*batch.columns, pa.ListArray.from_arrays(_offsets(counts), pa.array(ids, pa.int32()))]
             if decoded:

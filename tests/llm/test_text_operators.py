@@ -44,6 +44,18 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert coder.decode(ids, counts) == [text.encode()]
 
 
+def test_words_at_hand_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 4)
+    coder, learnt = bpe.Coder(bpe.read_ranks(bpe.vocabulary_path())), []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: (learnt.extend(words), learn(words)))
+    for word in ("one", "two", "three", "four", "five", "six"):
+        ids, counts = coder.encode([f"the cat {word}"])
+        assert coder.decode(ids, counts) == [f"the cat {word}".encode()]
+        assert len(coder.known) <= 4
+    assert learnt.count("the") == learnt.count(" cat") == 1
+
+
 def test_long_runs_of_mixed_letters():
     ranks = bpe.read_ranks(bpe.vocabulary_path())
     reference = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})

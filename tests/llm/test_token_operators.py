@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from murmur.llm import alignment, jobs, packing, whitening
+from murmur.llm import alignment, jobs, packing, whitening, words
 
 ODD_TEXTS = [None, "", " ", "a", "a" * 5000, "it's 12 o'clock\n\n  x", "Ünï ￿ 😢😢", "\x00\x01 \x1c!", "x  y \n z\t.", "a▁b",
              "<|endoftext|> is <s> text", "Ａ ﬁ ́e é", "word " * 3000, "same", "same", "e f g h"]
@@ -236,3 +236,14 @@ def test_groups_close_at_every_common_end(cuts):
         start = end
     assert groups == expected
     assert len(links) // 2 == sum(expected[k + 2] - expected[k] + expected[k + 3] - expected[k + 1] + 1 for k in range(0, len(expected), 4))
+
+
+def test_only_words_that_come_again_stay_remembered(monkeypatch):
+    monkeypatch.setattr(words, "REMEMBERED_WORDS", 5)
+    encoded = []
+    own = words.WordIds(lambda new: (encoded.extend(new), [[len(w), ord(w[0])] for w in new])[1])
+    for i in range(100):
+        told = ["the", f"w{i}", "cat"]
+        assert own.encode([told]) == [b"".join(words.pack("<2I", len(w), ord(w[0])) for w in told)]
+        assert len(own.known) + len(own.older) <= 2 * (5 + 3)
+    assert encoded.count("the") == encoded.count("cat") == 1
