@@ -35,8 +35,10 @@ from pyspark.sql import functions as F
 
 from murmur.llm.batches import text_slices, texts
 from murmur.llm.components import components
-from murmur.llm.tables import BROADCAST_IDS, stored, without
+from murmur.llm.tables import stored, without
 
+#: Members of clusters that may be sent to every task with their lists of joins; more are joined by a shuffle.
+BROADCAST_MEMBERS = 50_000
 #: N-grams that a task of the final join holds per chunk.
 CHUNK_SHINGLES = 1_500_000
 SIGNATURE_BITS = 8_192
@@ -282,7 +284,7 @@ def _chunked(members: DataFrame) -> DataFrame:
 
 def _links(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) for similar documents that tie every group of ``members`` together."""
-    few = members.count() <= BROADCAST_IDS
+    few = members.count() <= BROADCAST_MEMBERS
     dealt = _chunked(members)
     held = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
         F.broadcast(dealt) if few else dealt, "doc_id"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmur.session import run_dir
 
 #: Ids that may be sent to every task; a longer list is joined by a shuffle.
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

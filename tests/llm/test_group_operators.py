@@ -61,6 +61,16 @@ def test_text_groups_match_brute_force(make, monkeypatch, words, percent):
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_long_lists_of_cluster_members_are_not_broadcast(make, monkeypatch):
+    df = make([(i, t) for i, t in enumerate(edited(3))], "doc_id bigint, text string")
+    groups = lambda: sorted(map(tuple, jaccard.near_duplicates(df, 3, 90).collect()))
+    expected, dealt = groups(), []
+    monkeypatch.setattr(jaccard, "BROADCAST_MEMBERS", 0)
+    monkeypatch.setattr(jaccard.F, "broadcast", lambda table: (dealt.append("tasks" in table.columns), table)[1])
+    assert groups() == expected
+    assert not any(dealt)
+
+
 def test_text_groups_of_repeated_and_missing_ids(make):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d")]
     got = jaccard.near_duplicates(make(rows, "doc_id bigint, text string")).collect()
