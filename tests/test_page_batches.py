@@ -84,3 +84,16 @@ def test_first_sightings_are_kept_by_a_plain_aggregation(spark):
         assert query.recentProgress[0]["stateOperators"][0]["operatorName"] == "stateStoreSave"
     seen = sorted((r.postId, (r.first_seen - T0).seconds // 60) for r in spark.read.parquet(f"{out}/seen").collect())
     assert seen == [("a", 0), ("b", 0), ("c", 5), ("d", 9), ("e", 41)]
+
+
+def test_the_last_batches_are_written_by_no_more_tasks_than_cores(spark, monkeypatch):
+    out, used = run_dir(spark, "last-batches-test"), []
+    spark.createDataFrame([("tab", 0, ["a"], ["{}"], T0, False)], pages.BATCH).write.parquet(f"{out}/emitted/batch=0")
+    monkeypatch.setattr(pages, "write_batch_files", lambda batches, out: used.append(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert pages.flush_tab_batches(spark, out).count() == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [spark.sparkContext.defaultParallelism]
