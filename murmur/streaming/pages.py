@@ -23,10 +23,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -199,6 +201,34 @@ def final_collection(reports: DataFrame) -> DataFrame:
     )
 
 
+# --- files of saved batches -------------------------------------------------------
+
+#: Characters that Spark escapes in the folder names of partitions.
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def _folder(column: str, value: str) -> str:
+    return f"{column}=" + ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", value)
+
+
+def _file_writer(out: str):
+    """Writes each row's texts as two files; an unfinished file has a hidden name."""
+
+    def run(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = FileSystem.from_uri(out.removeprefix("file:") if out.startswith("file:/") else out)
+        for part in rows:
+            for row in part.itertuples():
+                for kind, suffix, text in (("json", "txt", row.json), ("csv", "csv", row.csv)):
+                    folder = "/".join([base, kind, _folder("file_name", row.file_name), _folder("batch", row.batch)])
+                    system.create_dir(folder)
+                    with system.open_output_stream(f"{folder}/_part-00000.{suffix}") as file:
+                        file.write(text.encode())
+                    system.move(f"{folder}/_part-00000.{suffix}", f"{folder}/part-00000.{suffix}")
+            yield part[["batch"]]
+
+    return run
+
+
 # --- running the queries ----------------------------------------------------------
 
 
@@ -223,13 +253,15 @@ def start_first_sightings(polls: DataFrame, out: str, checkpoint: str, available
     return _start(polls.sparkSession, writer.option("checkpointLocation", checkpoint), available_now)
 
 
+def _file_name() -> Column:
+    """A batch's community, closing time in UTC and number of posts."""
+    closed = tx.utc_text("closed_at", "yyyy-MM-dd_HH-mm-ss")
+    return F.concat_ws("_", tx.community_from_url("tab_url"), closed, F.size("posts").cast("string"))
+
+
 def batch_posts(batches: DataFrame) -> DataFrame:
-    """One row per post of each batch, with all its fields and the batch's file
-    name: community, closing time in UTC and number of posts."""
-    name = F.concat_ws(
-        "_", tx.community_from_url("tab_url"), tx.utc_text("closed_at", "yyyy-MM-dd_HH-mm-ss"), F.size("posts").cast("string")
-    )
-    rows = batches.select("tab_url", "batch_no", name.alias("file_name"), F.explode("posts").alias("_post"))
+    """One row per post of each batch, with all its fields and the batch's file name."""
+    rows = batches.select("tab_url", "batch_no", _file_name().alias("file_name"), F.explode("posts").alias("_post"))
     return rows.withColumn("_post", F.from_json("_post", POST)).select("tab_url", "batch_no", "_post.*", "file_name")
 
 
@@ -239,25 +271,31 @@ def write_batch_files(batches: DataFrame, out: str) -> None:
 
     Each file lies in a folder ``file_name=NAME/batch=KEY``; the key is made of
     tab and batch number, so batches with equal names stay apart.  ``out``
-    belongs to one trigger, so a replayed trigger rewrites the same files."""
-    key = F.concat_ws("-", F.md5("tab_url"), F.col("batch_no").cast("string"))
-    posts = batch_posts(batches).withColumn("batch", key).repartition("file_name", "batch").persist()
+    belongs to one trigger, so a replayed trigger rewrites the same files.
+
+    Tasks write the files themselves, as Spark's writers take longer to open a
+    small file than to fill it.  ``out`` has to be a mounted folder or a store
+    that Arrow's file systems reach."""
+    exported = dict(zip(("postId", "title", "content", "score", "comments"), EXPORT_COLUMNS))
+    line = lambda post: F.to_csv(F.struct(*[post[c].alias(name) for c, name in exported.items()]), {"quoteAll": "true", "escape": '"'})
+    header = ",".join(f'"{name}"' for name in EXPORT_COLUMNS)
     (
-        posts.groupBy("file_name", "batch")
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*POST_FIELDS)))).alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("file_name", "batch")
-        .text(os.path.join(out, "json"))
-    )
-    columns = [F.col(c).alias(name) for c, name in zip(("postId", "title", "content", "score", "comments"), EXPORT_COLUMNS)]
-    (
-        posts.select("file_name", "batch", *columns)
-        .write.mode("overwrite")
-        .partitionBy("file_name", "batch")
-        .options(header="true", quoteAll="true", escape='"')
-        .csv(os.path.join(out, "csv"))
+        batches.select(
+            _file_name().alias("file_name"),
+            F.concat_ws("-", F.md5("tab_url"), F.col("batch_no").cast("string")).alias("batch"),
+            F.sort_array(F.transform("posts", lambda post: F.from_json(post, POST))).alias("_posts"),
+        )
+        .select(
+            "file_name",
+            "batch",
+            F.concat(F.to_json("_posts"), F.lit("\n")).alias("json"),
+            F.concat(F.array_join(F.concat(F.array(F.lit(header)), F.transform("_posts", line)), "\n"), F.lit("\n")).alias("csv"),
+        )
+        .mapInPandas(_file_writer(out), "batch string")
+        .write.format("noop")
+        .mode("overwrite")
+        .save()
     )
-    posts.unpersist()
 
 
 def _batch_sink(out: str):

@@ -97,3 +97,18 @@ def test_the_last_batches_are_written_by_no_more_tasks_than_cores(spark, monkeyp
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert used == [spark.sparkContext.defaultParallelism]
+
+
+def test_batch_files_take_one_job_and_read_back_as_a_table(spark):
+    out, context = run_dir(spark, "batch-files-test"), spark.sparkContext
+    rows = [(f"https://x.example/r/a{n}/", n, ["p"], [json.dumps({"postId": "p", "title": ' "é" '})], T0, True) for n in range(9)]
+    batches = spark.createDataFrame(rows, pages.BATCH)
+    context.setJobGroup("batch-files-test", "write the files of nine batches")
+    try:
+        pages.write_batch_files(batches, f"{out}/files")
+        assert len(context.statusTracker().getJobIdsForGroup("batch-files-test")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    for kind, values in (("json", ['[{"postId":"p","title":" \\"é\\" "}]']), ("csv", ['"Post ID","Title","Content","Votes","Comments"', '"p","""é""","","",""'])):
+        lines = spark.read.text(f"{out}/files/{kind}").collect()
+        assert sorted((r.file_name, r.value) for r in lines) == sorted((f"a{n}_2025-03-01_12-00-00_1", v) for n in range(9) for v in values)
