@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from murmur.functions import text as tx
 from murmur.operators import posts
+from murmur.plans import features
 from murmur.plans.posts import drop_empty_text
 
 
@@ -21,3 +22,7 @@ def test_dropping_empty_texts_keeps_rows_and_columns(spark):
     kept = posts.drop_empty_text(df)
     assert kept.columns == df.columns
     assert sorted(map(tuple, kept.collect()), key=repr) == [(1, "a", 2), (1, "a", 2), (None, " ", None)]
+
+
+def test_feature_posts_are_cleaned_once(spark, sf0001):
+    assert _plan(features.featurable_posts(spark, sf0001)).count(tx.PHONE) == 3
