@@ -1,10 +1,13 @@
-"""Jobs that only keep posts with text clean each text once."""
+"""Jobs that only keep posts with text, and those that count terms, do the
+costly work on each text once."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from murmur.functions import text as tx
-from murmur.operators import posts
-from murmur.plans import features
+from murmur.operators import posts, tfidf
+from murmur.plans import features, terms
 from murmur.plans.posts import drop_empty_text
 
 
@@ -26,3 +29,10 @@ def test_dropping_empty_texts_keeps_rows_and_columns(spark):
 
 def test_feature_posts_are_cleaned_once(spark, sf0001):
     assert _plan(features.featurable_posts(spark, sf0001)).count(tx.PHONE) == 3
+
+
+def test_terms_are_counted_within_each_post(spark, sf0001):
+    assert "Aggregate" not in _plan(terms.ngram_terms(spark, sf0001))
+    rows = [(1, ["b", "a", "a b", "a", "ab", "a b"]), (2, []), (3, None), (4, ["xy"] * 100_000 + ["xyz", "x"])]
+    counts = tfidf.term_counts(spark.createDataFrame(rows, "id int, terms array<string>"), "id", "terms")
+    assert sorted(map(tuple, counts.collect())) == sorted((i, t, n) for i, ts in rows for t, n in Counter(ts or []).items())
