@@ -101,14 +101,14 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _train_rows(flat, m, v, step, x, y, order, width, lr, batch_size, rng, hidden=HIDDEN):
-    """Mini-batch Adam over the rows numbered by ``order``; returns the new
-    state and the summed per-row training loss."""
+    """Mini-batch Adam over the rows numbered by ``order``, whose vectors ``x``
+    looks up; returns the new state and the summed per-row training loss."""
     b1, b2 = ADAM_BETAS
     keep = 1.0 - DROPOUT
     loss_sum = 0.0
     for start in range(0, len(order), batch_size):
         rows = order[start:start + batch_size]
-        xb, yb = x[rows], y[rows]
+        xb, yb = x(rows), y[rows]
         p = unpack(flat, width, hidden)
         a1 = xb @ p["w1"] + p["b1"]
         d1 = (rng.random(a1.shape) < keep) / keep
@@ -140,12 +140,25 @@ SHARD_ARROW = pa.schema([
 ])
 
 
+def _vectors(column: pa.ChunkedArray, width: int):
+    """A function from row numbers to the matrix of these rows' vectors.
+
+    It reads them where Arrow holds them, so that the shard is not copied."""
+    parts = [c.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) for c in column.chunks]
+    starts = np.cumsum([0, *map(len, parts)])
+
+    def take(rows: np.ndarray) -> np.ndarray:
+        part = np.searchsorted(starts, rows, side="right") - 1
+        return np.stack([parts[p][r] for p, r in zip(part.tolist(), (rows - starts[part]).tolist())])
+
+    return take
+
+
 def _shard_trainer(state_bc, width: int, lr: float, batch_size: int, seed: int, epoch: int):
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         flat, m, v, step = state_bc.value
         rng = np.random.default_rng([seed, epoch, key[0].as_py()])
-        # One matrix for the whole shard: a row object for each vector takes several times its memory.
-        x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in rows["features"].chunks]).reshape(-1, width)
+        x = _vectors(rows["features"], width)
         y = rows["label"].to_numpy().astype(np.float64)
         by_id = rows["id"].to_pandas().reset_index(drop=True).sort_values(kind="stable").index.to_numpy()
         order = by_id[rng.permutation(len(by_id))]

@@ -105,3 +105,22 @@ def test_a_shard_takes_little_more_memory_than_its_matrix():
     finally:
         tracemalloc.stop()
     assert peak < 3 * values.nbytes
+
+
+def test_a_shard_is_trained_without_a_copy_of_its_vectors():
+    rows, width = 20_000, 130
+    values = np.random.default_rng(3).normal(size=(4, rows // 4 * width))
+    ends = pa.array(np.arange(0, rows // 4 * width + 1, width), pa.int32())
+    features = pa.chunked_array([pa.ListArray.from_arrays(ends, pa.array(part)) for part in values])
+    shard = pa.table({"id": [f"r{i}" for i in range(rows)], "features": features, "label": np.arange(rows) % 2})
+    taken = mlp._vectors(shard["features"], width)(np.array([0, 19_999, 5_000, 4_999]))
+    np.testing.assert_array_equal(taken, values.reshape(rows, width)[[0, 19_999, 5_000, 4_999]])
+    size = mlp.parameter_count(width)
+    state = SimpleNamespace(value=(mlp.init_parameters(width, 1), np.zeros(size), np.zeros(size), 0))
+    tracemalloc.start()
+    try:
+        mlp._shard_trainer(state, width, 1e-4, 100, 1, 1)((pa.scalar(0),), shard)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes
