@@ -69,6 +69,16 @@ def test_effects_of_words_match_leaving_them_out(spark, sf0001):
         assert r.effect == pytest.approx(logit(read[r.pos], r.pos) - logit([w for w in read[r.pos] if w != r.word], r.pos), abs=1e-9)
 
 
+def test_words_are_explained_a_few_hundred_posts_at_once(spark, sf0001, monkeypatch):
+    params = mlp.model_from_units(spark.read.parquet(f"{sf0001}/classifier_units.parquet"))
+    texts = spark.range(1200).selectExpr("id AS pos", "concat('word', id, ' word') AS full_text", "5L AS text_length", "0L AS engagement_score")
+    monkeypatch.setattr(type(texts), "mapInPandas", lambda self, run, schema: run)
+    explain = token_models.word_effects(texts, spark.read.parquet(f"{sf0001}/encoder_vectors.parquet"), params, ("pos",))
+    parts = list(explain(iter([texts.toPandas()])))
+    assert [row for part in parts for row in part["pos"]] == [pos for pos in range(1200) for _ in range(2)]
+    assert max(map(len, parts)) <= 2 * token_models.POSTS_AT_ONCE
+
+
 def test_labellers_are_compared_over_the_same_posts(spark, odd):
     rows = {r.labeller: r for r in labels.compare_distress_labellers(spark, odd).collect()}
     assert set(rows) == {"lexicon", "auto", "classifier"}
